@@ -52,3 +52,22 @@ def percent_of(part, whole, scale: int = 2, precision: int = 38) -> Column:
 def in_millions(value, precision: int = 38) -> Column:
     """Money in millions, rounded to two places."""
     return round_to(_col(value).cast("decimal(28,2)") / F.lit(1000000).cast("decimal(7,0)"), 2, precision)
+
+
+def div_round_half_away(num, den) -> Column:
+    """``round(num / den)`` half away from zero for integral values, exactly.
+
+    Works on the absolute values with the remainder (``%`` on decimals is
+    exact), so no fractional digits are ever dropped; NULL when ``den`` is 0
+    or either side is NULL.  Operands must fit decimal(38,0).
+    """
+    raw_n = _col(num).cast("decimal(38,0)")
+    raw_d = _col(den).cast("decimal(38,0)")
+    n = F.abs(raw_n)
+    d = F.when(raw_d != 0, F.abs(raw_d))
+    r = n % d
+    q = ((n - r) / d).cast("decimal(38,0)")
+    up = F.when(r * F.lit(2) >= d, F.lit(1)).otherwise(F.lit(0))
+    magnitude = (q + up).cast("decimal(38,0)")
+    negative = (raw_n < 0) != (raw_d < 0)
+    return F.when(negative, -magnitude).otherwise(magnitude)

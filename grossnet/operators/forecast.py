@@ -18,27 +18,20 @@ at most one row per month, so no window group can grow with the data.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grossnet.config import DEFAULT_CONFIG, WarehouseConfig
 from grossnet.functions.keys import K5, K6, all_present
-from grossnet.functions.money import ratio_by_count
+from grossnet.functions.money import div_round_half_away
 
 
 def _dec(value, precision: int, scale: int) -> Column:
     return F.lit(str(value)).cast(f"decimal({precision},{scale})")
 
 
-def _adjustment(trend: Column, adj: tuple) -> Column:
-    inc, dec, stable = adj
-    return (
-        F.when(trend == "Increasing", _dec(inc, 3, 2))
-        .when(trend == "Decreasing", _dec(dec, 3, 2))
-        .otherwise(_dec(stable, 3, 2))
-    )
-
-
 def forecast_components(fact: DataFrame, config: WarehouseConfig = DEFAULT_CONFIG) -> DataFrame:
     """Fact rows with a month plus ``last_year_qty``, ``prev_avg``, ``trend``,
     ``growth_rate`` and the two forecasts ``history_forecast`` and
@@ -57,10 +50,13 @@ def forecast_components(fact: DataFrame, config: WarehouseConfig = DEFAULT_CONFI
         }
     )
     y = F.col("last_year_qty")
-    p = F.coalesce(ratio_by_count("_prev_sum", "_prev_cnt", 4), q.cast("decimal(38,4)")).cast(
-        "decimal(24,4)"
-    )
-    rows = rows.withColumn("prev_avg", p)
+    # Trailing mean in units of 1e-4, rounded once, exactly.
+    p4 = F.when(
+        F.col("_prev_cnt") > 0,
+        div_round_half_away(F.col("_prev_sum").cast("decimal(38,0)") * F.lit(10000), F.col("_prev_cnt")),
+    ).otherwise(q.cast("decimal(38,0)") * F.lit(10000))
+    rows = rows.withColumn("_p4", p4.cast("decimal(38,0)"))
+    rows = rows.withColumn("prev_avg", (F.col("_p4") * _dec("0.0001", 5, 4)).cast("decimal(24,4)"))
     p = F.col("prev_avg")
     y_or_q = F.coalesce(y, q)
     trend = (
@@ -69,29 +65,57 @@ def forecast_components(fact: DataFrame, config: WarehouseConfig = DEFAULT_CONFI
         .otherwise(F.lit("Stable"))
     )
     change = F.try_divide((q - y).cast("decimal(20,0)"), y.cast("decimal(20,0)"))
-    growth = (
+    cap = _dec(config.growth_cap, 30, 18)
+    floor = _dec(config.growth_floor, 30, 18)
+    # A fixed growth rate (default, cap or floor), or NULL where the raw
+    # ratio applies.  Comparing the 18-place ratio with the bounds is exact:
+    # a ratio of integers differs from a bound by at least 1/(100 |y|).
+    fixed = (
         F.when(y.isNull() | (y == 0), _dec(config.default_growth, 30, 18))
-        .when(q > y, F.least(change, _dec(config.growth_cap, 30, 18)))
-        .otherwise(F.greatest(change, _dec(config.growth_floor, 30, 18)))
-        .cast("decimal(30,18)")
+        .when((q > y) & (change > cap), cap)
+        .when(~(q > y) & (change < floor), floor)
+    )
+    rows = rows.withColumns(
+        {"trend": trend, "growth_rate": F.coalesce(fixed, change).cast("decimal(30,18)"), "_fixed": fixed}
     )
-    rows = rows.withColumns({"trend": trend, "growth_rate": growth})
-    blend = (
-        _dec(config.current_weight, 2, 1) * q.cast("decimal(20,0)")
-        + _dec(config.trailing_weight, 2, 1) * p
-    ).cast("decimal(22,5)")
+    # The blend 0.6 q + 0.4 p in units of 1e-6 (p is in units of 1e-4).
+    w_now = _scaled(config.current_weight, 6)
+    w_past = _scaled(config.trailing_weight, 2)
+    blend6 = q.cast("decimal(38,0)") * F.lit(w_now) + F.col("_p4") * F.lit(w_past)
 
     def forecast(adj: tuple) -> Column:
-        factor = (F.lit(1) + F.col("growth_rate") + _adjustment(F.col("trend"), adj)).cast(
-            "decimal(30,18)"
-        )
-        return F.round(blend * factor, 0).cast("bigint")
+        a4 = _adjustment_units(F.col("trend"), adj)
+        g4 = (F.col("_fixed") * F.lit(10000)).cast("decimal(38,0)")
+        # Fixed rate: b * (1 + g + a) = blend6 * (1e4 + g4 + a4) / 1e10.
+        fixed_fc = div_round_half_away(blend6 * (F.lit(10000) + g4 + a4), F.lit(10**10))
+        # Raw rate: 1 + (q - y) / y + a = (1e4 q + a4 y) / (1e4 y).
+        raw_num = blend6 * (q.cast("decimal(38,0)") * F.lit(10000) + a4 * y.cast("decimal(38,0)"))
+        raw_fc = div_round_half_away(raw_num, y.cast("decimal(38,0)") * F.lit(10**10))
+        return F.when(F.col("_fixed").isNotNull(), fixed_fc).otherwise(raw_fc).cast("bigint")
 
     return rows.withColumns(
         {
             "history_forecast": forecast(config.history_adjustment),
             "projected_forecast": forecast(config.projected_adjustment),
         }
+    ).drop("_prev_sum", "_prev_cnt", "_p4", "_fixed")
+
+
+def _scaled(value, places: int) -> int:
+    """``value * 10**places`` as an exact integer."""
+    scaled = Decimal(str(value)) * (10**places)
+    if scaled != scaled.to_integral_value():
+        raise ValueError(f"{value} has more than {places} decimal places")
+    return int(scaled)
+
+
+def _adjustment_units(trend: Column, adj: tuple) -> Column:
+    inc, dec, stable = (_scaled(a, 4) for a in adj)
+    return (
+        F.when(trend == "Increasing", F.lit(inc))
+        .when(trend == "Decreasing", F.lit(dec))
+        .otherwise(F.lit(stable))
+        .cast("decimal(38,0)")
     )
 
 
