@@ -358,3 +358,22 @@ segment_market_share = _report(measures.segment_market_share)
 sales_drilldown = _report(measures.sales_drilldown)
 executive_summary = _report(measures.executive_summary)
 repeat_customers = _report(measures.repeat_customers)
+
+
+# -- extract files ----------------------------------------------------------------------------------
+
+
+def ingest_order_files(spark, source_dir):
+    """Parse the extract lines, append them once, and return this extract's stored lines."""
+    from grossnet.plans import ingest
+
+    files = read_table(spark, source_dir, "order_files")
+    root = output_root(spark, source_dir)
+    ingest.ingest_order_files(files, root)
+    return ingest.ingested_lines(spark, root, files)
+
+
+def invalid_dates_and_types(spark, source_dir):
+    from grossnet.sources.order_files import extract_faults
+
+    return extract_faults(read_table(spark, source_dir, "order_files"))
