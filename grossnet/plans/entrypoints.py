@@ -377,3 +377,38 @@ def invalid_dates_and_types(spark, source_dir):
     from grossnet.sources.order_files import extract_faults
 
     return extract_faults(read_table(spark, source_dir, "order_files"))
+
+
+# -- guards and audit -------------------------------------------------------------------------------
+
+
+def guard_gross_prices(spark, source_dir):
+    from grossnet.plans import guards
+
+    return guards.guard_gross_prices(_wh(spark, source_dir).gross_price, output_root(spark, source_dir))
+
+
+def apply_discount_updates(spark, source_dir):
+    """Merge the discount-rate updates into the history deduction rows; returns their audit rows."""
+    from grossnet.plans import guards
+    from grossnet.operators.tiers import history_rows
+
+    wh = _wh(spark, source_dir)
+    base = wh.pre_invoice_deduction.where(
+        F.year("sales_month").between(wh.config.first_year, wh.config.base_year)
+    )
+    updates = read_table(spark, source_dir, "discount_updates")
+    audit, _ = guards.apply_discount_updates(base, updates, output_root(spark, source_dir))
+    return audit
+
+
+# -- streaming ----------------------------------------------------------------------------------------
+
+
+def guarded_sales_stream(spark, source_dir):
+    """Stream the monthly sales feed through the guards into the sales fact; returns the feed log."""
+    from grossnet.streaming.sales_stream import run_guarded_sales_stream
+
+    root = os.path.join(output_root(spark, source_dir), "sales_feed")
+    fact = _wh(spark, source_dir).fact_sales_monthly
+    return run_guarded_sales_stream(spark, source_dir, fact, root, file_pattern="monthly_sales_feed.parquet")
