@@ -412,3 +412,21 @@ def guarded_sales_stream(spark, source_dir):
     root = os.path.join(output_root(spark, source_dir), "sales_feed")
     fact = _wh(spark, source_dir).fact_sales_monthly
     return run_guarded_sales_stream(spark, source_dir, fact, root, file_pattern="monthly_sales_feed.parquet")
+
+
+def incremental_warehouse_refresh(spark, source_dir):
+    """Fold the parsed extract files into a stored warehouse; returns its waterfall rows.
+
+    The first run builds the store from the order lines; every run then adds
+    the extract's accepted lines that are not stored yet and rewrites only
+    the years they affect.
+    """
+    from grossnet.plans.incremental import WarehouseStore
+    from grossnet.sources.order_files import parse_order_files
+
+    store = WarehouseStore(spark, os.path.join(output_root(spark, source_dir), "incremental"))
+    if not store.exists():
+        store.initialize(read_table(spark, source_dir, "order_lines"))
+    accepted, _ = parse_order_files(read_table(spark, source_dir, "order_files"))
+    store.refresh(accepted)
+    return store.waterfall()
