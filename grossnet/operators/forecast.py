@@ -10,164 +10,74 @@ none).  A trend label and a clamped growth rate give
 with a trend adjustment ``a`` that differs for in-sample history rows and
 for rows projected one year ahead.  The in-sample forecast takes 60% of its
 base from the same month's actual quantity, so it is a fitted value, not a
-back-test.
-
-Every window is partitioned by series and ordered by month; a series holds
-at most one row per month, so no window group can grow with the data.
+back-test.  The window work happens in the series pass
+(:mod:`grossnet.operators.series`); this module shapes its output.
 """
 
 from __future__ import annotations
 
-from decimal import Decimal
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grossnet.config import DEFAULT_CONFIG, WarehouseConfig
-from grossnet.functions.keys import K5, K6, all_present
-from grossnet.functions.money import div_round_half_away
-
-
-def _dec(value, precision: int, scale: int) -> Column:
-    return F.lit(str(value)).cast(f"decimal({precision},{scale})")
-
-
-def forecast_components(fact: DataFrame, config: WarehouseConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Fact rows with a month plus ``last_year_qty``, ``prev_avg``, ``trend``,
-    ``growth_rate`` and the two forecasts ``history_forecast`` and
-    ``projected_forecast`` computed from that row."""
-    rows = fact.where(F.col("sales_month").isNotNull()).withColumn(
-        "_month_idx", F.year("sales_month") * 12 + F.month("sales_month")
-    )
-    w = Window.partitionBy(*K5).orderBy("_month_idx")
-    trailing = w.rowsBetween(-config.trailing_rows, -1)
-    q = F.col("sold_quantity")
-    rows = rows.withColumns(
-        {
-            "last_year_qty": F.lag(q, config.last_year_rows).over(w),
-            "_prev_sum": F.sum(q).over(trailing),
-            "_prev_cnt": F.count(q).over(trailing),
-        }
-    )
-    y = F.col("last_year_qty")
-    # Trailing mean in units of 1e-4, rounded once, exactly.
-    p4 = F.when(
-        F.col("_prev_cnt") > 0,
-        div_round_half_away(F.col("_prev_sum").cast("decimal(38,0)") * F.lit(10000), F.col("_prev_cnt")),
-    ).otherwise(q.cast("decimal(38,0)") * F.lit(10000))
-    rows = rows.withColumn("_p4", p4.cast("decimal(38,0)"))
-    rows = rows.withColumn("prev_avg", (F.col("_p4") * _dec("0.0001", 5, 4)).cast("decimal(24,4)"))
-    p = F.col("prev_avg")
-    y_or_q = F.coalesce(y, q)
-    trend = (
-        F.when((q > p) & (q > y_or_q), F.lit("Increasing"))
-        .when((q < p) & (q < y_or_q), F.lit("Decreasing"))
-        .otherwise(F.lit("Stable"))
-    )
-    change = F.try_divide((q - y).cast("decimal(20,0)"), y.cast("decimal(20,0)"))
-    cap = _dec(config.growth_cap, 30, 18)
-    floor = _dec(config.growth_floor, 30, 18)
-    # A fixed growth rate (default, cap or floor), or NULL where the raw
-    # ratio applies.  Comparing the 18-place ratio with the bounds is exact:
-    # a ratio of integers differs from a bound by at least 1/(100 |y|).
-    fixed = (
-        F.when(y.isNull() | (y == 0), _dec(config.default_growth, 30, 18))
-        .when((q > y) & (change > cap), cap)
-        .when(~(q > y) & (change < floor), floor)
-    )
-    rows = rows.withColumns(
-        {"trend": trend, "growth_rate": F.coalesce(fixed, change).cast("decimal(30,18)"), "_fixed": fixed}
-    )
-    # The blend 0.6 q + 0.4 p in units of 1e-6 (p is in units of 1e-4).
-    w_now = _scaled(config.current_weight, 6)
-    w_past = _scaled(config.trailing_weight, 2)
-    blend6 = q.cast("decimal(38,0)") * F.lit(w_now) + F.col("_p4") * F.lit(w_past)
-
-    def forecast(adj: tuple) -> Column:
-        a4 = _adjustment_units(F.col("trend"), adj)
-        g4 = (F.col("_fixed") * F.lit(10000)).cast("decimal(38,0)")
-        # Fixed rate: b * (1 + g + a) = blend6 * (1e4 + g4 + a4) / 1e10.
-        fixed_fc = div_round_half_away(blend6 * (F.lit(10000) + g4 + a4), F.lit(10**10))
-        # Raw rate: 1 + (q - y) / y + a = (1e4 q + a4 y) / (1e4 y).
-        raw_num = blend6 * (q.cast("decimal(38,0)") * F.lit(10000) + a4 * y.cast("decimal(38,0)"))
-        raw_fc = div_round_half_away(raw_num, y.cast("decimal(38,0)") * F.lit(10**10))
-        return F.when(F.col("_fixed").isNotNull(), fixed_fc).otherwise(raw_fc).cast("bigint")
-
-    return rows.withColumns(
-        {
-            "history_forecast": forecast(config.history_adjustment),
-            "projected_forecast": forecast(config.projected_adjustment),
-        }
-    ).drop("_prev_sum", "_prev_cnt", "_p4", "_fixed")
+from grossnet.functions.keys import K5, K6, all_present, geo_key
+from grossnet.functions.calendar import fiscal_year
+from grossnet.operators.series import unfold
+from grossnet.operators.tiers import is_base_year, is_history
 
 
-def _scaled(value, places: int) -> int:
-    """``value * 10**places`` as an exact integer."""
-    scaled = Decimal(str(value)) * (10**places)
-    if scaled != scaled.to_integral_value():
-        raise ValueError(f"{value} has more than {places} decimal places")
-    return int(scaled)
-
-
-def _adjustment_units(trend: Column, adj: tuple) -> Column:
-    inc, dec, stable = (_scaled(a, 4) for a in adj)
-    return (
-        F.when(trend == "Increasing", F.lit(inc))
-        .when(trend == "Decreasing", F.lit(dec))
-        .otherwise(F.lit(stable))
-        .cast("decimal(38,0)")
-    )
-
-
-def demand_forecast(components: DataFrame, config: WarehouseConfig = DEFAULT_CONFIG) -> DataFrame:
+def demand_forecast(frame: DataFrame, config: WarehouseConfig = DEFAULT_CONFIG) -> DataFrame:
     """In-sample forecasts for history rows plus each base-year row projected
     one year ahead; all tagged ``Forecast``."""
-    year = F.year("sales_month")
-    history = components.where(year.between(config.first_year, config.base_year)).select(
-        *K6,
-        F.col("history_forecast").alias("forecast_quantity"),
-        F.lit("Forecast").alias("data_type"),
-    )
-    projected = components.where(year == config.base_year).select(
-        F.add_months("sales_month", 12).alias("sales_month"),
-        *K5,
-        F.col("projected_forecast").alias("forecast_quantity"),
-        F.lit("Forecast").alias("data_type"),
+    keys = [F.col(c) for c in K5]
+    tag = F.lit("Forecast").alias("data_type")
+    return unfold(
+        frame,
+        [
+            (is_history(config), [F.col("sales_month"), *keys, F.col("history_forecast").alias("forecast_quantity"), tag]),
+            (
+                is_base_year(config),
+                [
+                    F.add_months("sales_month", 12).alias("sales_month"),
+                    *keys,
+                    F.col("projected_forecast").alias("forecast_quantity"),
+                    tag,
+                ],
+            ),
+        ],
     )
-    return history.unionByName(projected)
+
+
+AVF_COLUMNS = [*K6, "geo_key", "sold_quantity", "forecast_quantity", "fiscal_year"]
 
 
 def actual_vs_forecast(
-    fact: DataFrame, components: DataFrame, config: WarehouseConfig = DEFAULT_CONFIG
+    frame: DataFrame, fact: DataFrame, config: WarehouseConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Every fact row beside its forecast (0 when none matches).
 
     Only rows whose grain parts are all present can match a forecast.  A
     history-year row's forecast is its own in-sample forecast; a row of the
     year after the base year takes the projection made from the same series
-    twelve calendar months earlier, found with a one-row range frame instead
-    of a join.  The grain is unique in the fact, so each row is already the
-    one row of its grain.
+    twelve calendar months earlier, which the series pass found with a
+    one-row range frame instead of a join.  The grain is unique in the fact,
+    so each row is already the one row of its grain.
     """
-    year = F.year("sales_month")
-    same_month_last_year = (
-        Window.partitionBy(*K5).orderBy("_month_idx").rangeBetween(-12, -12)
-    )
-    with_prior = components.withColumn(
-        "_prior_projection", F.max("projected_forecast").over(same_month_last_year)
+    matched = F.when(all_present(K6) & is_history(config), F.col("history_forecast")).when(
+        all_present(K6) & (F.col("year") == config.base_year + 1), F.col("prior_projected_forecast")
     )
-    matched = (
-        F.when(
-            all_present(K6) & year.between(config.first_year, config.base_year),
-            F.col("history_forecast"),
-        )
-        .when(all_present(K6) & (year == config.base_year + 1), F.col("_prior_projection"))
-    )
-    cols = [*K6, "geo_key", "sold_quantity"]
-    dated = with_prior.select(
-        *cols, F.coalesce(matched, F.lit(0)).cast("bigint").alias("forecast_quantity"), "fiscal_year"
+    dated = frame.select(
+        *K6,
+        geo_key().alias("geo_key"),
+        F.col("sold_quantity").cast("bigint").alias("sold_quantity"),
+        F.coalesce(matched, F.lit(0)).cast("bigint").alias("forecast_quantity"),
+        fiscal_year("sales_month", config.fiscal_shift_months).alias("fiscal_year"),
     )
     undated = fact.where(F.col("sales_month").isNull()).select(
-        *cols, F.lit(0).cast("bigint").alias("forecast_quantity"), "fiscal_year"
+        *K6,
+        "geo_key",
+        "sold_quantity",
+        F.lit(0).cast("bigint").alias("forecast_quantity"),
+        "fiscal_year",
     )
     return dated.unionByName(undated)

@@ -1,54 +1,41 @@
 """Gross unit prices: actual prices per grain row and a projected next year.
 
-The actual price is gross revenue over quantity; the projected price of a
-series is the sum of its base-year prices raised by the uplift and spread
-over the divisor (twelve months), whatever the number of months it sold in.
+The actual price is gross revenue over quantity, rounded once to four
+places.  The projected price of a series is the sum of its base-year prices
+raised by the uplift and spread over the divisor (twelve months), whatever
+the number of months it sold in; every base-year row is projected to the
+same month of the next year at that price.  Both come from the series pass.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grossnet.config import DEFAULT_CONFIG, WarehouseConfig
-from grossnet.functions.keys import K5, K6
-from grossnet.functions.money import ratio_by_count, round_to
+from grossnet.functions.keys import K5
+from grossnet.operators.series import unfold
+from grossnet.operators.tiers import is_base_year
 
 
-def with_actual_price(grain: DataFrame) -> DataFrame:
-    """Add ``gross_price = round(gross / sold_quantity, 4)``, NULL at zero quantity."""
-    return grain.withColumn(
-        "gross_price", ratio_by_count("gross", "sold_quantity", 4, precision=18)
-    )
-
-
-def projected_rows(priced: DataFrame, config: WarehouseConfig = DEFAULT_CONFIG) -> DataFrame:
-    """One row per base-year grain row, moved forward twelve months.
-
-    Carries the series' base-year tier and its projected price.  The window
-    is partitioned by series and holds at most twelve rows (one per month of
-    the base year), so it cannot skew.
-    """
-    base_year = priced.where(F.col("year") == config.base_year)
-    series = Window.partitionBy(*K5)
-    total = F.sum("gross_price").over(series)
-    uplift = F.lit(str(config.projection_uplift)).cast("decimal(3,2)")
-    divisor = F.lit(config.projection_divisor).cast("decimal(4,0)")
-    return base_year.select(
-        F.add_months("sales_month", 12).alias("sales_month"),
-        *K5,
-        F.lit(config.base_year + 1).alias("year"),
-        "tier",
-        round_to(total * uplift / divisor, 4, 18).alias("gross_price"),
-    )
-
-
-def gross_price(
-    priced: DataFrame, projected: DataFrame, config: WarehouseConfig = DEFAULT_CONFIG
-) -> DataFrame:
+def gross_price(frame: DataFrame, config: WarehouseConfig = DEFAULT_CONFIG) -> DataFrame:
     """Actual prices up to the base year and projected prices for the next."""
-    actual = priced.where(F.col("year") <= config.base_year).select(
-        *K6, "gross_price", F.lit("Actual").alias("data_type")
+    keys = [F.col(c) for c in K5]
+    return unfold(
+        frame,
+        [
+            (
+                F.col("year") <= config.base_year,
+                [F.col("sales_month"), *keys, F.col("gross_price"), F.lit("Actual").alias("data_type")],
+            ),
+            (
+                is_base_year(config),
+                [
+                    F.add_months("sales_month", 12).alias("sales_month"),
+                    *keys,
+                    F.col("projected_price").alias("gross_price"),
+                    F.lit("Forecast").alias("data_type"),
+                ],
+            ),
+        ],
     )
-    forecast = projected.select(*K6, "gross_price", F.lit("Forecast").alias("data_type"))
-    return actual.unionByName(forecast)

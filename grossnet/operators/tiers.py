@@ -12,40 +12,38 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grossnet.config import DEFAULT_CONFIG, RateCard, TierRates, WarehouseConfig
-from grossnet.functions.keys import K5, K6, null_safe_join
+from grossnet.functions.keys import K5, K6
 from grossnet.operators.ranking import exact_ntile
+from grossnet.operators.series import SERIES, unfold
 
 
-def series_year_totals(base: DataFrame) -> DataFrame:
-    """Gross sales per series and calendar year (rows with a month only)."""
-    return (
-        base.where(F.col("sales_month").isNotNull())
-        .groupBy(F.year("sales_month").alias("year"), *K5)
-        .agg(F.sum("gross").cast("decimal(38,6)").alias("total_gross"))
-    )
+def series_year_totals(grain: DataFrame) -> DataFrame:
+    """Gross sales per series and calendar year.
+
+    ``grain`` is partitioned by series, so this aggregate needs no shuffle.
+    """
+    return grain.groupBy("year", SERIES).agg(F.sum("gross").cast("decimal(38,6)").alias("total_gross"))
 
 
-def sales_tiers(base: DataFrame, config: WarehouseConfig = DEFAULT_CONFIG) -> DataFrame:
+def sales_tiers(grain: DataFrame, config: WarehouseConfig = DEFAULT_CONFIG) -> DataFrame:
     """Tier of every series in every calendar year.
 
     Order within a year: total gross descending with NULL last, then the
     series columns ascending with NULL first, so the order is total and the
     tiers are exact and deterministic.
     """
-    totals = series_year_totals(base)
-    order = [F.col("total_gross").desc_nulls_last()] + [F.col(c).asc_nulls_first() for c in K5]
+    totals = series_year_totals(grain)
+    order = [F.col("total_gross").desc_nulls_last()] + [
+        F.col(f"{SERIES}.{c}").asc_nulls_first() for c in K5
+    ]
     tiered = exact_ntile(totals, "year", order, config.tiers, out_col="tier")
-    return tiered.select(F.col("year").cast("int").alias("year"), *K5, "total_gross", "tier")
-
-
-def tiered_grain(
-    base: DataFrame, tiers: DataFrame, config: WarehouseConfig = DEFAULT_CONFIG
-) -> DataFrame:
-    """Monthly grain rows with a month, their calendar year and their tier."""
-    rows = base.where(F.col("sales_month").isNotNull()).withColumn(
-        "year", F.year("sales_month").cast("int")
+    return tiered.select(
+        F.col("year").cast("int").alias("year"),
+        *[F.col(f"{SERIES}.{c}").alias(c) for c in K5],
+        "total_gross",
+        "tier",
+        SERIES,
     )
-    return null_safe_join(rows, tiers.select("year", *K5, "tier"), ["year", *K5], "left")
 
 
 def tier_rate(rates: TierRates, tier="tier") -> Column:
@@ -59,27 +57,36 @@ def tier_rate(rates: TierRates, tier="tier") -> Column:
     )
 
 
-def history_rows(grain: DataFrame, config: WarehouseConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Grain rows of the rated history years."""
-    return grain.where(F.col("year").between(config.first_year, config.base_year))
+def is_history(config: WarehouseConfig = DEFAULT_CONFIG) -> Column:
+    return F.col("year").between(config.first_year, config.base_year)
 
 
-def rate_table(
-    grain: DataFrame,
-    projected: DataFrame,
-    cards: list[RateCard],
-    config: WarehouseConfig = DEFAULT_CONFIG,
-) -> DataFrame:
-    """A rate table: history rows rated by their tier plus projected rows.
+def is_base_year(config: WarehouseConfig = DEFAULT_CONFIG) -> Column:
+    return F.col("year") == config.base_year
+
+
+def projected_month(months: tuple[int, ...] | None) -> Column:
+    """Whether a base-year row's projection (same month next year) gets a row."""
+    return F.lit(True) if months is None else F.month("sales_month").isin(*months)
+
+
+def rate_table(frame: DataFrame, cards: list[RateCard], config: WarehouseConfig = DEFAULT_CONFIG) -> DataFrame:
+    """A rate table from the series pass: history rows by their own tier, plus
+    each base-year row moved a year ahead with its projected rate.
 
     All ``cards`` must share the same projected months.
     """
-    months = cards[0].projected_months
-    hist = history_rows(grain, config).select(
-        *K6, *[tier_rate(c.history).alias(c.column) for c in cards]
-    )
-    proj = projected
-    if months is not None:
-        proj = proj.where(F.month("sales_month").isin(*months))
-    proj = proj.select(*K6, *[tier_rate(c.projected).alias(c.column) for c in cards])
-    return hist.unionByName(proj)
+    next_month = F.add_months("sales_month", 12).alias("sales_month")
+    history = [F.col("sales_month"), *[F.col(c) for c in K5]] + [
+        tier_rate(c.history).alias(c.column) for c in cards
+    ]
+    projected = [next_month, *[F.col(c) for c in K5]] + [
+        tier_rate(c.projected, "base_tier").alias(c.column) for c in cards
+    ]
+    return unfold(
+        frame,
+        [
+            (is_history(config), history),
+            (is_base_year(config) & projected_month(cards[0].projected_months), projected),
+        ],
+    ).select(*K6, *[c.column for c in cards])

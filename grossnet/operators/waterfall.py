@@ -8,10 +8,10 @@ Each step rounds per row, before any aggregation:
     net_sales                 = r2(net_invoice_sales * (1 - post_invoice_discount_pct))
 
 A fact row enters the waterfall only if its grain (all parts present)
-matches a price row, a pre-invoice row and a post-invoice row.  History rows
-take all three from the same grain row that carries their quantity, so no
-join is needed for them; only fact rows of the year after the base year are
-joined to the projected rows.
+matches a price row, a pre-invoice row and a post-invoice row.  All three
+derive from the same grain row that carries the quantity (or, for the year
+after the base year, from the same series' base-year rows), so the series
+pass supplies them without joining the price and rate tables back.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from grossnet.config import DEFAULT_CONFIG, WarehouseConfig
 from grossnet.functions.calendar import fiscal_year
 from grossnet.functions.keys import GEO, K6, all_present, geo_key, null_safe_join
 from grossnet.functions.money import dec, r2, round_to
-from grossnet.operators.tiers import history_rows, tier_rate
+from grossnet.operators.tiers import is_history, tier_rate
 
 WATERFALL_COLUMNS = [
     *K6,
@@ -61,50 +61,50 @@ def apply_deductions(rows: DataFrame) -> DataFrame:
     )
 
 
-def waterfall_rows(
-    priced: DataFrame,
-    projected: DataFrame,
-    fact: DataFrame,
-    config: WarehouseConfig = DEFAULT_CONFIG,
-) -> DataFrame:
-    """Priced and rated fact rows, before names are attached.
+def rated_rows(frame: DataFrame, config: WarehouseConfig = DEFAULT_CONFIG, quantity: str = "sold_quantity") -> DataFrame:
+    """Grain rows that have a price, a pre-invoice and a post-invoice row.
 
-    ``priced`` is the tiered grain with actual prices, ``projected`` the
-    rows projected from the base year (with tier and price).
+    History rows (all grain parts present) take their own price and the
+    rates of their own tier.  A row of the year after the base year takes
+    the projected price and the base-year tier's projected rates when its
+    series sold in the same month of the base year and the projected month
+    has post-invoice rates; everything comes from the series pass, so no
+    join is needed.
     """
     pre = config.card("discount_pct")
     post = config.card("post_discount_pct")
     other = config.card("other_discount_pct")
-    history = history_rows(priced, config).where(all_present(K6)).select(
-        *K6,
-        "sold_quantity",
-        "gross_price",
-        tier_rate(pre.history).alias("discount_pct"),
-        tier_rate(post.history).alias("post_discount_pct"),
-        tier_rate(other.history).alias("other_discount_pct"),
-        "tier",
-        F.lit(False).alias("projected"),
-    )
     months = sorted(
         set(pre.projected_months or range(1, 13))
         & set(post.projected_months or range(1, 13))
         & set(other.projected_months or range(1, 13))
     )
-    rated_projection = projected.where(all_present(K6) & F.month("sales_month").isin(*months)).select(
+    history = is_history(config) & all_present(K6)
+    ahead = (
+        (F.col("year") == config.base_year + 1)
+        & all_present(K6)
+        & F.col("prior_base_row")
+        & F.month("sales_month").isin(*months)
+    )
+
+    def pick(hist, proj):
+        return F.when(history, hist).otherwise(proj)
+
+    return frame.where(history | ahead).select(
         *K6,
-        "gross_price",
-        tier_rate(pre.projected).alias("discount_pct"),
-        tier_rate(post.projected).alias("post_discount_pct"),
-        tier_rate(other.projected).alias("other_discount_pct"),
-        "tier",
-        F.lit(True).alias("projected"),
+        F.col(quantity).alias("sold_quantity"),
+        pick(F.col("gross_price"), F.col("projected_price")).alias("gross_price"),
+        pick(tier_rate(pre.history), tier_rate(pre.projected, "base_tier")).alias("discount_pct"),
+        pick(tier_rate(post.history), tier_rate(post.projected, "base_tier")).alias("post_discount_pct"),
+        pick(tier_rate(other.history), tier_rate(other.projected, "base_tier")).alias("other_discount_pct"),
+        pick(F.col("tier"), F.col("base_tier")).alias("tier"),
+        (~history).alias("projected"),
     )
-    later = fact.where(
-        all_present(K6) & (F.year("sales_month") == config.base_year + 1)
-    ).select(*K6, "sold_quantity")
-    ahead = later.join(rated_projection, K6, "inner")
-    rows = history.unionByName(ahead.select(*history.columns))
-    return apply_deductions(rows).withColumn(
+
+
+def waterfall_rows(frame: DataFrame, config: WarehouseConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Priced, rated and deducted fact rows, before names are attached."""
+    return apply_deductions(rated_rows(frame, config)).withColumn(
         "fiscal_year", fiscal_year("sales_month", config.fiscal_shift_months)
     )
 

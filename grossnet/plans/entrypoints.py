@@ -391,7 +391,6 @@ def guard_gross_prices(spark, source_dir):
 def apply_discount_updates(spark, source_dir):
     """Merge the discount-rate updates into the history deduction rows; returns their audit rows."""
     from grossnet.plans import guards
-    from grossnet.operators.tiers import history_rows
 
     wh = _wh(spark, source_dir)
     base = wh.pre_invoice_deduction.where(

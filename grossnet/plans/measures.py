@@ -19,7 +19,8 @@ from grossnet.config import RateCard
 from grossnet.functions.calendar import fiscal_year
 from grossnet.functions.keys import GEO, K6, all_present
 from grossnet.functions.money import percent_of, r2
-from grossnet.operators.tiers import history_rows, tier_rate
+from grossnet.operators.series import unfold
+from grossnet.operators.tiers import is_base_year, is_history, tier_rate
 from grossnet.operators.waterfall import apply_deductions
 from grossnet.plans.reports import forecast_error_measures
 from grossnet.plans.warehouse import Warehouse
@@ -183,11 +184,7 @@ def ytd_ytg_sales(wh: Warehouse, as_of: str = "2014-09-30", by: list[str] | None
         .groupBy(*by)
         .agg(_money_sum("net_sales", "ytd_net_sales"))
     )
-    forecast_rows = wh.demand_forecast.where(in_year & (F.col("sales_month") > as_of_month)).select(
-        *K6, F.col("forecast_quantity").alias("sold_quantity")
-    )
-    rated = _rated_grain(wh).drop("sold_quantity")
-    ytg_rows = apply_deductions(forecast_rows.join(rated, K6, "inner"))
+    ytg_rows = forecast_priced_rows(wh).where(in_year & (F.col("sales_month") > as_of_month))
     ytg = ytg_rows.groupBy(*by).agg(_money_sum("net_sales", "ytg_net_sales"))
     both = ytd.join(ytg, by, "full_outer")
     return both.select(
@@ -199,32 +196,49 @@ def ytd_ytg_sales(wh: Warehouse, as_of: str = "2014-09-30", by: list[str] | None
     ).withColumn("full_year_net_sales", (F.col("ytd_net_sales") + F.col("ytg_net_sales")).cast("decimal(28,2)"))
 
 
-def _rated_grain(wh: Warehouse) -> DataFrame:
-    """Every grain row that has a price, a discount and post-invoice rates."""
+def forecast_priced_rows(wh: Warehouse) -> DataFrame:
+    """Forecast quantities priced through the waterfall, one row per forecast grain row.
+
+    History months use the in-sample forecast with the row's own price and
+    tier rates; each base-year row also yields the next year's row with the
+    projected forecast, the projected price and the base-year tier's
+    projected rates (only in months that have post-invoice rates).
+    """
     cfg = wh.config
     pre, post, other = (cfg.card(c) for c in ("discount_pct", "post_discount_pct", "other_discount_pct"))
-    hist = history_rows(wh.priced_grain, cfg).where(all_present(K6)).select(
-        *K6,
-        "sold_quantity",
-        "gross_price",
-        tier_rate(pre.history).alias("discount_pct"),
-        tier_rate(post.history).alias("post_discount_pct"),
-        tier_rate(other.history).alias("other_discount_pct"),
-    )
     months = sorted(
         set(pre.projected_months or range(1, 13))
         & set(post.projected_months or range(1, 13))
         & set(other.projected_months or range(1, 13))
     )
-    proj = wh.projected.where(all_present(K6) & F.month("sales_month").isin(*months)).select(
-        *K6,
-        F.lit(None).cast("bigint").alias("sold_quantity"),
-        "gross_price",
-        tier_rate(pre.projected).alias("discount_pct"),
-        tier_rate(post.projected).alias("post_discount_pct"),
-        tier_rate(other.projected).alias("other_discount_pct"),
+    keys = [F.col(c) for c in K6[1:]]
+    history = [
+        F.col("sales_month"),
+        *keys,
+        F.col("history_forecast").alias("sold_quantity"),
+        F.col("gross_price"),
+        tier_rate(pre.history).alias("discount_pct"),
+        tier_rate(post.history).alias("post_discount_pct"),
+        tier_rate(other.history).alias("other_discount_pct"),
+    ]
+    projected = [
+        F.add_months("sales_month", 12).alias("sales_month"),
+        *keys,
+        F.col("projected_forecast").alias("sold_quantity"),
+        F.col("projected_price").alias("gross_price"),
+        tier_rate(pre.projected, "base_tier").alias("discount_pct"),
+        tier_rate(post.projected, "base_tier").alias("post_discount_pct"),
+        tier_rate(other.projected, "base_tier").alias("other_discount_pct"),
+    ]
+    present = all_present(K6)
+    rows = unfold(
+        wh.series_frame,
+        [
+            (present & is_history(cfg), history),
+            (present & is_base_year(cfg) & F.month("sales_month").isin(*months), projected),
+        ],
     )
-    return hist.unionByName(proj)
+    return apply_deductions(rows)
 
 
 def last_year_comparison(wh: Warehouse) -> DataFrame:

@@ -5,11 +5,13 @@ Each table is a lazy DataFrame created on first access; building a report
 only plans the tables it reads.  ``materialize`` writes the tables as
 Parquet in dependency order, laid out for the way reports read them.
 
-Build order (each arrow is a shuffle at most):
+Build order and its shuffles:
 
-    order lines --K6 aggregate--> monthly base --+--> sales fact --> forecast
-                                                 +--> series-year totals --> tiers
-    monthly base + tiers --> priced grain --> price, rate tables, waterfall
+    order lines --(1) K6 aggregate--> monthly base --> sales fact
+    monthly base --(2) by series--> series grain --> series-year totals
+        --(3) range sort--> exact tiers --(4) by series, one row each--+
+    series grain + tiers --> series pass (one window) --> price, rate
+        tables, forecast, actual-versus-forecast, waterfall
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from grossnet.config import DEFAULT_CONFIG, WarehouseConfig
-from grossnet.operators import dimensions, facts, forecast, pricing, tiers, waterfall
+from grossnet.operators import dimensions, facts, forecast, pricing, series, tiers, waterfall
 from grossnet.sources.tables import read_order_lines
 
 
@@ -82,27 +84,31 @@ class Warehouse:
     def sub_zone_lookup(self) -> DataFrame:
         return dimensions.sub_zone_lookup(self.dim_market)
 
-    # -- tiers, prices and rates ----------------------------------------
+    # -- the series pass: tiers, prices, rates and forecast ---------------------
     @cached_property
-    def sales_tiers(self) -> DataFrame:
-        return tiers.sales_tiers(self.base, self.config)
+    def series_grain(self) -> DataFrame:
+        return series.series_grain(self.base)
+
+    @cached_property
+    def tier_ranks(self) -> DataFrame:
+        return tiers.sales_tiers(self.series_grain, self.config)
 
     @cached_property
-    def priced_grain(self) -> DataFrame:
-        grain = tiers.tiered_grain(self.base, self.sales_tiers, self.config)
-        return pricing.with_actual_price(grain)
+    def sales_tiers(self) -> DataFrame:
+        return self.tier_ranks.drop(series.SERIES)
 
     @cached_property
-    def projected(self) -> DataFrame:
-        return pricing.projected_rows(self.priced_grain, self.config)
+    def series_frame(self) -> DataFrame:
+        tier_map = series.tiers_by_series(self.tier_ranks)
+        return series.series_pass(self.series_grain, tier_map, self.config)
 
     @cached_property
     def gross_price(self) -> DataFrame:
-        return pricing.gross_price(self.priced_grain, self.projected, self.config)
+        return pricing.gross_price(self.series_frame, self.config)
 
     def _rates(self, *columns: str) -> DataFrame:
         cards = [self.config.card(c) for c in columns]
-        return tiers.rate_table(self.priced_grain, self.projected, cards, self.config)
+        return tiers.rate_table(self.series_frame, cards, self.config)
 
     @cached_property
     def pre_invoice_deduction(self) -> DataFrame:
@@ -120,27 +126,18 @@ class Warehouse:
     def freight_cost(self) -> DataFrame:
         return self._rates("freight_pct", "other_pct")
 
-    # -- forecast -----------------------------------------------------------
-    @cached_property
-    def forecast_components(self) -> DataFrame:
-        return forecast.forecast_components(self.fact_sales_monthly, self.config)
-
     @cached_property
     def demand_forecast(self) -> DataFrame:
-        return forecast.demand_forecast(self.forecast_components, self.config)
+        return forecast.demand_forecast(self.series_frame, self.config)
 
     @cached_property
     def actual_vs_forecast(self) -> DataFrame:
-        return forecast.actual_vs_forecast(
-            self.fact_sales_monthly, self.forecast_components, self.config
-        )
+        return forecast.actual_vs_forecast(self.series_frame, self.fact_sales_monthly, self.config)
 
     # -- waterfall and what it feeds -----------------------------------------
     @cached_property
     def waterfall_rows(self) -> DataFrame:
-        return waterfall.waterfall_rows(
-            self.priced_grain, self.projected, self.fact_sales_monthly, self.config
-        )
+        return waterfall.waterfall_rows(self.series_frame, self.config)
 
     @cached_property
     def waterfall_detail(self) -> DataFrame:
