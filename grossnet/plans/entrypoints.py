@@ -429,3 +429,16 @@ def incremental_warehouse_refresh(spark, source_dir):
     accepted, _ = parse_order_files(read_table(spark, source_dir, "order_files"))
     store.refresh(accepted)
     return store.waterfall()
+
+
+# -- profiling --------------------------------------------------------------------------------------
+
+
+def distinct_counts(spark, source_dir):
+    """Distinct customers, products and markets of the actual-versus-forecast table."""
+    return quality.distinct_counts(_wh(spark, source_dir).actual_vs_forecast)
+
+
+def missing_summary(spark, source_dir):
+    """NULL customer, product and quantity counts of the actual-versus-forecast table."""
+    return quality.missing_summary(_wh(spark, source_dir).actual_vs_forecast)

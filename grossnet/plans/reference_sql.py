@@ -436,6 +436,15 @@ AVF_REPORTS_SQL = {
         f"SELECT a.{K6.replace(', ', ', a.')}, a.geo_key, a.sold_quantity, a.forecast_quantity FROM avf a WHERE NOT EXISTS "
         "(SELECT 1 FROM market_regions r WHERE r.market = a.market AND r.region = a.region AND r.sub_zone = a.sub_zone)"
     ),
+    "distinct_counts": (
+        "SELECT COUNT(DISTINCT customer_code) AS customers, COUNT(DISTINCT product_code) AS products, "
+        "COUNT(DISTINCT market) AS markets FROM avf"
+    ),
+    "missing_summary": (
+        "SELECT COUNT(*) FILTER (WHERE customer_code IS NULL) AS null_customers, "
+        "COUNT(*) FILTER (WHERE product_code IS NULL) AS null_products, "
+        "COUNT(*) FILTER (WHERE sold_quantity IS NULL) AS null_quantities FROM avf"
+    ),
     "quantity_stats": (
         "SELECT min(sold_quantity) AS min_quantity, max(sold_quantity) AS max_quantity, "
         f"{unscale(rdiv('CAST(SUM(sold_quantity) AS HUGEINT) * 10000', 'COUNT(sold_quantity)'), 4)} AS avg_quantity FROM avf"
