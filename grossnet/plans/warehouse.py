@@ -187,14 +187,49 @@ class Warehouse:
     def materialize(self, root: str, tables: tuple[str, ...] | None = None) -> dict[str, str]:
         """Write the tables under ``root`` (one Parquet folder each), replacing them.
 
-        Monthly tables are partitioned by calendar year of ``sales_month`` so
-        year-scoped rebuilds and readers prune whole folders.
+        The shared intermediates are computed once and staged as Parquet in
+        ``root/_stage``: the monthly aggregate, then the series pass over it.
+        Every table is then a projection of a stored stage, so no table
+        repeats the scan, the shuffles or the tier ranking, and a lost
+        executor costs a re-read, not a recomputation.  Monthly tables are
+        partitioned by calendar year of ``sales_month`` so year-scoped
+        rebuilds and readers prune whole folders.  The stage folder, made by
+        this call, is removed at the end.
         """
-        from grossnet.plans.layout import write_monthly_table
+        from grossnet.plans.layout import read_monthly_table, write_monthly_table
 
+        spark = self.spark
+        stage = os.path.join(root, "_stage")
+        staged = Warehouse(self.orders, self.config, self._customers, self._products)
+
+        def keep(name: str, frame: DataFrame, path: str, layout: bool = True) -> None:
+            if layout:
+                write_monthly_table(frame, path)
+                staged.__dict__[name] = read_monthly_table(spark, path).select(*frame.columns)
+            else:
+                frame.write.mode("overwrite").parquet(path)
+                staged.__dict__[name] = spark.read.parquet(path)
+
+        keep("base", self.base, os.path.join(stage, "monthly_base"), layout=False)
         paths = {}
+        for name in ("dim_customer", "dim_product"):
+            paths[name] = os.path.join(root, name)
+            keep(name, getattr(staged, name), paths[name])
+        keep("tier_ranks", staged.tier_ranks, os.path.join(stage, "tier_ranks"), layout=False)
+        keep("series_frame", staged.series_frame, os.path.join(stage, "series_frame"), layout=False)
+        keep("waterfall_detail", staged.waterfall_detail, os.path.join(stage, "waterfall_detail"), layout=False)
         for name in tables or self.TABLES:
+            if name in paths:
+                continue
             path = os.path.join(root, name)
-            write_monthly_table(self.table(name), path)
+            write_monthly_table(staged.table(name), path)
             paths[name] = path
+        _remove_own_folder(spark, stage)
         return paths
+
+
+def _remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder this process created."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
