@@ -487,3 +487,160 @@ ORACLE_SQL: dict[str, str] = {
     **{name: WAREHOUSE + sql for name, sql in FACT_REPORTS_SQL.items()},
     **{name: WAREHOUSE_AND_FORECAST + sql for name, sql in AVF_REPORTS_SQL.items()},
 }
+
+
+# -- reports over the fact joined to prices, dimensions and logs -------------
+
+_G = unscale(rdiv("SUM(p4 * CAST(sold_quantity AS HUGEINT))", "100"), 2)
+_FY_Q = (
+    "CASE WHEN month(sales_month) BETWEEN 4 AND 6 THEN 'Q1' WHEN month(sales_month) BETWEEN 7 AND 9 THEN 'Q2' "
+    "WHEN month(sales_month) BETWEEN 10 AND 12 THEN 'Q3' ELSE 'Q4' END"
+)
+PRICED_FACT = _with(
+    BASE_CTES,
+    f"fp AS (SELECT f.*, g.p4 FROM fact f JOIN gp g ON {eq('f', 'g', K6)})",
+    "dim_market AS (SELECT DISTINCT market || '|' || region || '|' || sub_zone AS geo_key, market, region, sub_zone FROM fact)",
+)
+
+PRICED_FACT_SQL = {
+    "customer_monthly_gross": f"SELECT sales_month, {_G} AS monthly_sales FROM fp WHERE customer_code = 'VT-00000000' GROUP BY sales_month",
+    "customer_monthly_gross_sales": f"SELECT sales_month, {_G} AS gross_sales FROM fp WHERE customer_code = 'VT-00000000' GROUP BY sales_month",
+    "customer_yearly_gross": (
+        f"SELECT fiscal_year, {_G} AS yearly_sales FROM fp WHERE customer_code = 'VT-00000000' AND market = 'US' GROUP BY fiscal_year"
+    ),
+    "monthly_market_gross": f"SELECT sales_month, market, {_G} AS gross_sales FROM fp GROUP BY sales_month, market",
+    "product_market_performance": (
+        f"SELECT market, d.product_name, CAST(SUM(sold_quantity) AS BIGINT) AS total_quantity, {_G} AS gross_sales "
+        "FROM fp JOIN dim_product d ON fp.product_code = d.product_code GROUP BY market, d.product_name"
+    ),
+    "category_gross_sales": (
+        f"SELECT d.product_category, CAST(SUM(sold_quantity) AS BIGINT) AS total_quantity, {_G} AS gross_sales "
+        "FROM fp JOIN dim_product d ON fp.product_code = d.product_code GROUP BY d.product_category"
+    ),
+    "customer_gross_sales": (
+        f"SELECT c.customer_name, {_G} AS gross_sales FROM fp JOIN dim_customer c ON fp.customer_code = c.customer_code "
+        "GROUP BY c.customer_name"
+    ),
+    "customer_quarter_transactions": (
+        f"SELECT fp.{K6.replace(', ', ', fp.')}, d.product_name, d.product_category, sold_quantity, "
+        f"{unscale('p4', 4, 18)} AS gross_price, {unscale('p4 * CAST(sold_quantity AS HUGEINT)', 4)} AS total "
+        "FROM fp JOIN dim_product d ON fp.product_code = d.product_code "
+        f"WHERE fp.customer_code = 'VT-00000000' AND fiscal_year = 2014 AND {_FY_Q} = 'Q1'"
+    ),
+    "customer_transactions": (
+        "SELECT f.sales_month, f.product_code, d.product_name, c.customer_name, f.market, f.sub_zone, f.region, f.sold_quantity "
+        "FROM fact f JOIN dim_customer c ON f.customer_code = c.customer_code "
+        "JOIN dim_product d ON f.product_code = d.product_code "
+        "JOIN dim_market m ON f.market = m.market AND f.region = m.region AND f.sub_zone = m.sub_zone "
+        "WHERE f.customer_code = 'VT-00000000' AND f.market = 'US' AND f.fiscal_year = 2014"
+    ),
+    "named_sales_detail": (
+        f"SELECT f.{K6.replace(', ', ', f.')}, d.product_name, c.customer_name, f.sold_quantity "
+        "FROM fact f JOIN dim_product d ON f.product_code = d.product_code "
+        "JOIN dim_customer c ON f.customer_code = c.customer_code WHERE f.fiscal_year = 2014 "
+        "ORDER BY f.sales_month NULLS FIRST, f.product_code NULLS FIRST, f.customer_code NULLS FIRST, "
+        "f.market NULLS FIRST, f.region NULLS FIRST, f.sub_zone NULLS FIRST LIMIT 500"
+    ),
+    "product_quantity": (
+        "SELECT d.product_name, d.product_division, CAST(SUM(f.sold_quantity) AS BIGINT) AS total_quantity "
+        "FROM fact f JOIN dim_product d ON f.product_code = d.product_code WHERE f.fiscal_year = 2014 "
+        "GROUP BY d.product_name, d.product_division"
+    ),
+    "top_products_by_division": (
+        "SELECT product_division, product_name, total_quantity, product_rank FROM ("
+        "SELECT d.product_division, d.product_name, CAST(SUM(f.sold_quantity) AS BIGINT) AS total_quantity, "
+        "CAST(DENSE_RANK() OVER (PARTITION BY d.product_division ORDER BY SUM(f.sold_quantity) DESC NULLS LAST) AS INTEGER) AS product_rank "
+        "FROM fact f JOIN dim_product d ON f.product_code = d.product_code WHERE f.fiscal_year = 2014 "
+        "GROUP BY d.product_division, d.product_name) WHERE product_rank <= 3"
+    ),
+    "best_product_per_division": (
+        "SELECT product_division, product_name, total_quantity FROM ("
+        "SELECT d.product_division, d.product_name, CAST(SUM(f.sold_quantity) AS BIGINT) AS total_quantity, "
+        "ROW_NUMBER() OVER (PARTITION BY d.product_division ORDER BY SUM(f.sold_quantity) DESC NULLS LAST, d.product_name ASC NULLS FIRST) AS rn "
+        "FROM fact f JOIN dim_product d ON f.product_code = d.product_code GROUP BY d.product_division, d.product_name) WHERE rn = 1"
+    ),
+    "invalid_prices": f"SELECT {K6}, {unscale('p4', 4, 18)} AS gross_price, data_type FROM gp WHERE p4 <= 0",
+    "invalid_manufacturing": f"SELECT {K6}, {unscale('m4', 4, 6)} AS manufacturing_pct FROM mfg WHERE m4 < 0",
+    "invalid_freight": f"SELECT {K6}, {unscale('f4', 4, 6)} AS freight_pct, {unscale('o4', 4, 6)} AS other_pct FROM frt WHERE f4 < 0",
+    "guard_gross_prices": (
+        f"SELECT {K6}, {unscale('p4', 4, 18)} AS gross_price, data_type, "
+        "CASE WHEN p4 < 0 THEN 'negative_price' END AS reject_reason FROM gp"
+    ),
+    "category_lookup": "SELECT DISTINCT product_category AS category FROM dim_product",
+    "sub_zone_lookup": "SELECT DISTINCT sub_zone FROM dim_market",
+    "write_partitioned_facts": "SELECT * FROM fact",
+    "profile_snapshot": (
+        "SELECT DATE '2014-12-31' AS log_date, COUNT(*) AS total_rows, COUNT(DISTINCT customer_code) AS customers, "
+        "COUNT(DISTINCT product_code) AS products FROM fact"
+    ),
+    "duplicate_snapshot": (
+        "SELECT DATE '2014-12-31' AS log_date, COUNT(*) AS duplicate_rows FROM "
+        "(SELECT 1 FROM fact GROUP BY sales_month, product_code, customer_code HAVING COUNT(*) > 1)"
+    ),
+    "sales_snapshot": f"SELECT DATE '2014-12-31' AS summary_date, {unscale('SUM(s2)', 2, 18)} AS total_sales FROM wf",
+    "customer_priced_detail": (
+        f"SELECT w.{K6.replace(', ', ', w.')}, w.product_name, d.product_segment, w.sold_quantity, "
+        f"{unscale('w.p4', 4, 18)} AS gross_price, {unscale('w.p4 * CAST(w.sold_quantity AS HUGEINT)', 4)} AS total, "
+        f"{unscale('w.d4', 4, 6)} AS discount_pct FROM wf w JOIN dim_product d ON w.product_code = d.product_code "
+        "WHERE w.customer_code = 'VT-00000000' AND w.market = 'US' AND w.fiscal_year = 2014 "
+        "ORDER BY w.sales_month, w.product_code, w.customer_code, w.market, w.region, w.sub_zone LIMIT 1000"
+    ),
+    "gross_margin": (
+        "SELECT w.market, w.fiscal_year, "
+        f"{unscale('SUM(w.s2)', 2, 28)} AS net_sales, {unscale('SUM(c2)', 2, 28)} AS total_cost, "
+        f"{unscale('SUM(w.s2) - SUM(c2)', 2, 28)} AS gross_margin, {_pct('SUM(w.s2) - SUM(c2)', 'SUM(w.s2)')} AS margin_pct "
+        f"FROM (SELECT w.*, {rdiv('w.s2 * m.m4', '10000')} + {rdiv('w.s2 * r.f4', '10000')} + {rdiv('w.s2 * r.o4', '10000')} AS c2 "
+        f"FROM wf w JOIN mfg m ON {eq('w', 'm', K6)} JOIN frt r ON {eq('w', 'r', K6)}) w GROUP BY w.market, w.fiscal_year"
+    ),
+}
+
+FILE_SQL = {
+    "fiscal_periods": (
+        "SELECT row_id, order_date, CAST(year(order_date + INTERVAL 9 MONTH) AS INTEGER) AS fiscal_year, "
+        "CASE WHEN month(order_date) BETWEEN 4 AND 6 THEN 'Q1' WHEN month(order_date) BETWEEN 7 AND 9 THEN 'Q2' "
+        "WHEN month(order_date) BETWEEN 10 AND 12 THEN 'Q3' ELSE 'Q4' END AS fiscal_quarter FROM order_lines"
+    ),
+    "purge_session_logs": (
+        "SELECT ts, session_id, user_id, log FROM session_logs WHERE ts IS NULL OR ts >= TIMESTAMP '2025-03-26 00:00:00'"
+    ),
+    "clean_order_lines": (
+        "SELECT row_id, order_id, order_date, customer_id, "
+        "replace(trim(customer_name, ' '), '  ', ' ') AS customer_name, trim(country, ' ') AS country, "
+        "CASE upper(trim(market, ' ')) WHEN 'ASIA PACIFIC' THEN 'APAC' WHEN 'EUROPE' THEN 'EU' "
+        "WHEN 'LATIN AMERICA' THEN 'LATAM' ELSE upper(trim(market, ' ')) END AS market, "
+        "upper(trim(region, ' ')) AS region, product_id, upper(category) AS category, "
+        "replace(trim(product_name, ' '), '  ', ' ') AS product_name, sales, quantity, discount FROM order_lines"
+    ),
+}
+
+AVF_MORE_SQL = {
+    "duplicate_keys": f"SELECT {K6}, COUNT(*) AS duplicate_rows FROM avf GROUP BY {K6} HAVING COUNT(*) > 1",
+    "standardize_dates": (
+        f"SELECT {K6}, monthname(sales_month) AS month_name, CAST(quarter(sales_month) AS INTEGER) AS quarter, "
+        "CAST(year(sales_month + INTERVAL 4 MONTH) AS INTEGER) AS fiscal_year FROM avf"
+    ),
+    "table_row_counts": (
+        "SELECT 'fact_sales_monthly' AS table_name, (SELECT COUNT(*) FROM fact) AS total_rows UNION ALL "
+        "SELECT 'fact_forecast_monthly', (SELECT COUNT(*) FROM forecast) UNION ALL "
+        "SELECT 'actual_vs_forecast', (SELECT COUNT(*) FROM avf)"
+    ),
+    "unknown_products": (
+        "SELECT DISTINCT product_code FROM avf WHERE product_code IS NOT NULL "
+        "AND product_code NOT IN (SELECT product_code FROM product_catalog)"
+    ),
+    "forecast_bias_risk": (
+        f"SELECT customer_code, fiscal_year, {_pct('SUM(e) * 100', 'SUM(forecast_quantity) * 100')} AS bias_pct, "
+        f"CASE WHEN {_pct('SUM(e) * 100', 'SUM(forecast_quantity) * 100')} > 0 THEN 'Excess Stock' "
+        f"WHEN {_pct('SUM(e) * 100', 'SUM(forecast_quantity) * 100')} < 0 THEN 'Out of Stock' "
+        f"WHEN {_pct('SUM(e) * 100', 'SUM(forecast_quantity) * 100')} = 0 THEN 'None' END AS risk "
+        "FROM (SELECT a.*, a.forecast_quantity - a.sold_quantity AS e FROM avf a "
+        "JOIN dim_customer c ON a.customer_code = c.customer_code) GROUP BY customer_code, fiscal_year"
+    ),
+    "refresh_forecast_accuracy": (
+        "SELECT DATE '2014-03-31' AS run_date, * FROM (" + AVF_REPORTS_SQL["forecast_accuracy"] + ")"
+    ),
+}
+
+ORACLE_SQL.update({name: PRICED_FACT + sql for name, sql in PRICED_FACT_SQL.items()})
+ORACLE_SQL.update(FILE_SQL)
+ORACLE_SQL.update({name: WAREHOUSE_AND_FORECAST + sql for name, sql in AVF_MORE_SQL.items()})
