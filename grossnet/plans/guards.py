@@ -68,6 +68,16 @@ def write_guarded(labelled: DataFrame, path: str, mode: str = "quarantine") -> D
     return stored.select(*labelled.columns)
 
 
+def guard_quantities(batch: DataFrame, path: str, mode: str = "quarantine") -> DataFrame:
+    """Monthly sales rows labelled by the negative-quantity guard and stored split by status."""
+    return write_guarded(label_rejects(batch, [quantity_rule()]), path, mode)
+
+
+def guard_discounts(batch: DataFrame, path: str, mode: str = "quarantine", lo: int = 0, hi: int = 100) -> DataFrame:
+    """Deduction rows labelled by the discount range guard (bounds inclusive)."""
+    return write_guarded(label_rejects(batch, [discount_rule(lo, hi)]), path, mode)
+
+
 def guard_gross_prices(price: DataFrame, root: str, mode: str = "quarantine") -> DataFrame:
     """Gross price rows labelled by the negative-price guard and stored split by status."""
     labelled = label_rejects(price, [price_rule()])

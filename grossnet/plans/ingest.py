@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from grossnet.sources.order_files import parse_order_files
+from grossnet.sources.tables import ORDER_LINE_COLUMNS
 
 KEYS = ["file_name", "line_no"]
 
@@ -65,3 +66,15 @@ def ingested_lines(spark: SparkSession, root: str, files: DataFrame | None = Non
     if files is not None:
         stored = stored.join(files.select(*KEYS), KEYS, "left_semi")
     return stored
+
+
+def load_orders(lines: DataFrame, target: str) -> dict:
+    """Append typed order lines to the order-line table at ``target``, by column name.
+
+    Returns the number of rows written, counted by an ``Observation`` during
+    the write itself rather than by a second pass.
+    """
+    obs = Observation("orders_loaded")
+    cols = [c for c in ORDER_LINE_COLUMNS if c in lines.columns]
+    lines.select(*cols).observe(obs, F.count(F.lit(1)).alias("rows_written")).write.mode("append").parquet(target)
+    return dict(obs.get)

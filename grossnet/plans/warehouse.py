@@ -179,6 +179,18 @@ class Warehouse:
         "operational_expense",
     )
 
+    def register_views(self, tables: tuple[str, ...] | None = None) -> None:
+        """Expose the tables to SQL as temporary views, with the fiscal SQL functions.
+
+        Views are lazy: a SQL query over them is planned together with the
+        tables it reads, exactly like the DataFrame API.
+        """
+        from grossnet.functions.calendar import register_sql_functions
+
+        register_sql_functions(self.spark)
+        for name in tables or self.TABLES:
+            self.table(name).createOrReplaceTempView(name)
+
     def table(self, name: str) -> DataFrame:
         if name not in self.TABLES:
             raise KeyError(name)
