@@ -27,6 +27,10 @@ RECOMMENDED_CONF = {
 }
 
 OUTPUT_DIR_CONF = "grossnet.output.dir"
+# Version of the layout of persisted job state (stores, logs, stream
+# checkpoints).  A change that makes older state unreadable or wrong bumps
+# it, so new runs start from a fresh folder instead of reusing that state.
+OUTPUT_LAYOUT = "layout-2"
 
 
 def local_session(
@@ -95,7 +99,7 @@ def output_root(spark: SparkSession, source_dir: str) -> str:
         base = os.path.join(_strip_rdd_suffix(checkpoint_dir(spark)), "grossnet-output")
     tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:10]
     name = os.path.basename(os.path.normpath(source_dir)) or "source"
-    return os.path.join(base, f"{name}-{tag}")
+    return os.path.join(base, OUTPUT_LAYOUT, f"{name}-{tag}")
 
 
 def _strip_rdd_suffix(path: str) -> str:
