@@ -77,3 +77,59 @@ def exact_ntile(
     return ranked.withColumn(out_col, tile_of_rank(rank, F.col("_group_rows"), tiles)).drop(
         "_part", "_pos", "_first", "_before", "_group_rows"
     )
+
+
+def previous_in_order(
+    frame: DataFrame,
+    key: list[str],
+    order: list[Column],
+    value: str,
+    out_col: str = "previous",
+    first_col: str = "is_first",
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add the previous row's ``value`` within each ``key`` group, in ``order``.
+
+    A window per key would order a key's rows in one task, however many
+    there are.  Here rows are range-partitioned on (key, order), so a key
+    with many rows spans several partitions, and frozen with a checkpoint.
+    Inside a partition the previous row is an ordinary ``lag``; the first
+    row of a key in a partition takes the last row of the nearest earlier
+    non-empty partition when that row has the same key.  That boundary table
+    holds one row per partition.  ``order`` must be a total order within a
+    key.  ``first_col`` marks the first row of each key.
+    """
+    spark = frame.sparkSession
+    checkpoint_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    key_struct = F.struct(*[F.col(k) for k in key])
+    sort_key = [*[F.col(k).asc_nulls_first() for k in key], *order]
+    positioned = (
+        frame.repartitionByRange(n, *sort_key)
+        .sortWithinPartitions(*sort_key)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_pos", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+    local = Window.partitionBy("_part", *key).orderBy("_pos")
+    rows = positioned.withColumns(
+        {"_lag": F.lag(value).over(local), "_local_first": F.row_number().over(local) == 1}
+    )
+    tails = positioned.groupBy("_part").agg(
+        F.max_by(F.struct(key_struct.alias("k"), F.col(value).alias("v")), F.col("_pos")).alias("_tail")
+    )
+    # One row per non-empty partition, so this window is bounded by the
+    # partition count.
+    carried = tails.select(
+        "_part", F.lag("_tail").over(Window.orderBy("_part")).alias("_prev_tail")
+    )
+    joined = rows.join(F.broadcast(carried), "_part", "left")
+    continues = F.coalesce(F.col("_prev_tail.k") == key_struct, F.lit(False))
+    return joined.withColumns(
+        {
+            out_col: F.when(
+                F.col("_local_first"), F.when(continues, F.col("_prev_tail.v"))
+            ).otherwise(F.col("_lag")),
+            first_col: F.col("_local_first") & ~continues,
+        }
+    ).drop("_part", "_pos", "_lag", "_local_first", "_prev_tail")

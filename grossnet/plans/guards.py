@@ -11,10 +11,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grossnet.functions.keys import K6
+from grossnet.operators.ranking import previous_in_order
 from grossnet.plans.ingest import append_once, stored_table
 
 
@@ -100,25 +101,26 @@ def discount_changes(base: DataFrame, updates: DataFrame, lo: int = 0, hi: int =
     whose previous rate (base or earlier update) and new rate are both
     present and differ; the base rows with their final rate; and the
     updates rejected by the range guard.  Updates whose grain matches no
-    base row change nothing.  The window is per grain row, ordered by time
-    and update id, so replaying the same updates yields the same chain.
+    base row change nothing.  Updates are chained per grain row in time and
+    update-id order, so replaying the same updates yields the same chain.
     """
     labelled = label_rejects(updates, [discount_rule(lo, hi)])
     accepted = labelled.where(F.col("reject_reason").isNull()).drop("reject_reason")
     rejected = labelled.where(F.col("reject_reason").isNotNull())
     base_rates = base.select(*K6, F.col("discount_pct").cast("decimal(9,4)").alias("_base_rate"))
-    applied = accepted.join(base_rates, K6, "inner")
-    w = Window.partitionBy(*K6).orderBy("updated_at", "update_id")
     new = F.col("discount_pct").cast("decimal(9,4)")
-    chained = applied.withColumns(
-        {
-            "_n": F.row_number().over(w),
-            "_prev": F.lag(new).over(w),
-        }
-    )
-    chained = chained.withColumn(
-        "old_discount", F.when(F.col("_n") == 1, F.col("_base_rate")).otherwise(F.col("_prev"))
-    ).withColumn("new_discount", new)
+    applied = accepted.join(base_rates, K6, "inner").withColumn("new_discount", new)
+    # The rate before each update: the previous update of the same grain row
+    # in (updated_at, update_id) order, or the base rate for the first one.
+    # A grain row updated very often is spread over several tasks.
+    chained = previous_in_order(
+        applied,
+        K6,
+        [F.col("updated_at").asc_nulls_first(), F.col("update_id").asc_nulls_first()],
+        "new_discount",
+        out_col="_prev",
+        first_col="_first",
+    ).withColumn("old_discount", F.when(F.col("_first"), F.col("_base_rate")).otherwise(F.col("_prev")))
     audit = chained.where(
         F.col("old_discount").isNotNull()
         & F.col("new_discount").isNotNull()

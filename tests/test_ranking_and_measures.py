@@ -103,3 +103,21 @@ def test_filters_apply_after_tiering(spark):
     small = wh.net_sales_waterfall.where(F.col("market") == "EU").first()
     assert small.discount_pct == D("0.0800")
     assert dt.date(2013, 5, 1) == small.sales_month
+
+
+@pytest.mark.parametrize("partitions", [1, 4, 9])
+def test_previous_in_order_equals_lag(spark, partitions):
+    from grossnet.operators.ranking import previous_in_order
+
+    rnd = random.Random(3)
+    # One hot key holds most rows so it spans several range partitions.
+    rows = [("hot" if rnd.random() < 0.6 else f"k{rnd.randint(0, 9)}", i, rnd.choice([None, 1, 2, 3])) for i in range(400)]
+    rows.append((None, 1000, 5))
+    rows.append((None, 1001, 6))
+    df = spark.createDataFrame(rows, "k string, t int, v int")
+    ours = previous_in_order(df, ["k"], [F.col("t").asc()], "v", partitions=partitions)
+    w = Window.partitionBy("k").orderBy("t")
+    ref = df.withColumns({"previous": F.lag("v").over(w), "is_first": F.row_number().over(w) == 1})
+    assert sorted(map(tuple, ours.select("k", "t", "v", "previous", "is_first").collect()), key=str) == sorted(
+        map(tuple, ref.select("k", "t", "v", "previous", "is_first").collect()), key=str
+    )
