@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from grossnet.config import DEFAULT_CONFIG, WarehouseConfig
 from grossnet.functions.calendar import fiscal_year, month_start
-from grossnet.functions.keys import K5, K6, geo_key
+from grossnet.functions.keys import K6, geo_key
 
 
 def line_gross(sales="sales", discount="discount", discount_scale: int = 100) -> Column:
@@ -66,7 +66,3 @@ def fact_sales_monthly(base: DataFrame, config: WarehouseConfig = DEFAULT_CONFIG
         F.col("sold_quantity").cast("bigint").alias("sold_quantity"),
         fiscal_year("sales_month", config.fiscal_shift_months).alias("fiscal_year"),
     )
-
-
-def series_columns() -> list[str]:
-    return list(K5)

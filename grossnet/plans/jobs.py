@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from grossnet.functions.calendar import fiscal_year
 from grossnet.functions.keys import K3
-from grossnet.functions.money import round_to
 from grossnet.plans.reports import forecast_accuracy
 from grossnet.plans.warehouse import Warehouse
 
@@ -119,8 +118,3 @@ def purge_session_logs(
     stats["rows_kept"] = stats["rows_read"] - stats["rows_removed"]
     stats["path"] = path
     return logs.sparkSession.read.schema(logs.schema).parquet(path), stats
-
-
-def quantity_mean(frame: DataFrame) -> DataFrame:
-    q = F.col("sold_quantity")
-    return frame.agg(round_to(F.try_divide(F.sum(q).cast("decimal(28,6)"), F.count(q).cast("decimal(19,0)")), 4))

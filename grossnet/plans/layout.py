@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grossnet.functions.keys import K5
 
 
 def write_monthly_table(frame: DataFrame, path: str) -> None:
@@ -57,5 +56,3 @@ def read_partitioned_fact(spark, path: str, columns: list[str]) -> DataFrame:
     frame = spark.read.parquet(path)
     return frame.select(*[F.col(c).cast("int") if c == "fiscal_year" else F.col(c) for c in columns])
 
-
-SERIES = K5

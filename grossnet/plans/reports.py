@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from grossnet.functions.calendar import fiscal_quarter
 from grossnet.functions.keys import K6, all_present
-from grossnet.functions.money import in_millions, percent_of, r2, ratio_by_count
+from grossnet.functions.money import in_millions, percent_of, ratio_by_count
 from grossnet.plans.warehouse import Warehouse
 
 DEFAULT_CUSTOMER = "VT-00000000"
