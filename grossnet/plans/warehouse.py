@@ -8,10 +8,11 @@ Parquet in dependency order, laid out for the way reports read them.
 Build order and its shuffles:
 
     order lines --(1) K6 aggregate--> monthly base --> sales fact
-    monthly base --(2) by series--> series grain --> series-year totals
-        --(3) range sort--> exact tiers --(4) by series, one row each--+
-    series grain + tiers --> series pass (one window) --> price, rate
-        tables, forecast, actual-versus-forecast, waterfall
+    monthly base --(2) by series--> series grain, checkpointed once
+    series grain --> series-year totals --(3) range sort--> exact tiers
+        --(4) by series, one row each--+
+    series grain --(5) by series--> + tiers --> series pass (one window)
+        --> price, rate tables, forecast, actual-versus-forecast, waterfall
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from grossnet.config import DEFAULT_CONFIG, WarehouseConfig
 from grossnet.operators import dimensions, facts, forecast, pricing, series, tiers, waterfall
+from grossnet.session import checkpoint_dir
 from grossnet.sources.tables import read_order_lines
 
 
@@ -87,7 +89,13 @@ class Warehouse:
     # -- the series pass: tiers, prices, rates and forecast ---------------------
     @cached_property
     def series_grain(self) -> DataFrame:
-        return series.series_grain(self.base)
+        # Checkpointed once to the shared folder: the tier ranking and the
+        # series pass both read it, so the scan of the order lines and the
+        # monthly aggregate run once.  The stored copy does not advertise its
+        # partitioning, so the window pass shuffles grain rows by series
+        # again, which costs less than a second scan and aggregate.
+        checkpoint_dir(self.spark)
+        return series.series_grain(self.base).checkpoint(eager=True)
 
     @cached_property
     def tier_ranks(self) -> DataFrame:
