@@ -42,3 +42,21 @@ def test_executive_summary_matches_measures(spark):
     profit = measures.net_profit(wh, by=["fiscal_year"]).where(F.col("fiscal_year") == 2014).first()
     assert (summary.net_sales, summary.net_profit) == (profit.net_sales, profit.net_profit)
     assert summary.orders > 0 and summary.customers > 0 and summary.products > 0
+
+
+def test_year_to_date_and_to_go(spark):
+    wh = Warehouse.from_dir(spark, data_dir("sf0.01"))
+    rows = measures.ytd_ytg_sales(wh, as_of="2014-09-30").collect()
+    assert rows and all(r.fiscal_year == 2015 for r in rows)
+    ytd = sum(r.ytd_net_sales for r in rows)
+    direct = (
+        wh.net_sales_waterfall.where((F.col("sales_month") >= "2014-04-01") & (F.col("sales_month") <= "2014-09-01"))
+        .agg(F.sum("net_sales"))
+        .first()[0]
+    )
+    assert ytd == direct
+    assert all(r.full_year_net_sales == r.ytd_net_sales + r.ytg_net_sales for r in rows)
+    ytg = measures.forecast_priced_rows(wh).where(
+        (F.col("sales_month") >= "2014-10-01") & (F.col("sales_month") <= "2015-03-01")
+    )
+    assert sum(r.ytg_net_sales for r in rows) == ytg.agg(F.sum("net_sales")).first()[0]
