@@ -72,7 +72,7 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     ends = cuts[1:][inside[cuts[:-1]]] if len(cuts) > 1 else cuts[:0]
     bounds = np.searchsorted(begins, offsets)
     doc = np.repeat(np.arange(len(texts)), np.diff(bounds))
-    return Words(data, begins, ends, _hash_spans(data, begins, ends), doc, bounds)
+    return Words(data, begins, ends, hash_spans(data, begins, ends), doc, bounds)
 
 
 def combine(hashes: np.ndarray, n: int, seed: int = 0) -> np.ndarray:
@@ -103,7 +103,7 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.cumprod(np.full(size, base, dtype=np.uint64)) for base in (_FACTOR, _INVERSE))
 
 
-def _hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, block: int = 1 << 20) -> np.ndarray:
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, block: int = 1 << 20) -> np.ndarray:
     """Polynomial hash of each span, from prefix sums over blocks of the bytes."""
     out = np.empty(len(starts), dtype=np.uint64)
     up, down = _powers(min(block, len(data)))
