@@ -26,6 +26,9 @@ from grossnet.llm.words import combine, mix, row_slices, split_words, whole_runs
 BANDS, ROWS = 32, 5
 SLOTS = 163  # a prime of at least BANDS * ROWS, so that steps visit every slot
 MEMBERS_PER_TASK_GROUP = 256
+PIVOTS = 16
+BLOCK, BLOCK_SHINGLES = 2048, 500_000  # documents of a large bucket, and their shingles, that are compared with as many others at once
+COLUMNS = 1024  # shingles counted at once there
 
 
 def near_duplicates(
@@ -64,9 +67,10 @@ def _group_classes(classes: DataFrame, texts: DataFrame, words: int, percent: in
 
     Comparing all pairs of a band's bucket is never needed, because documents
     already in one component need no further link.  The first pass compares
-    each bucket with its smallest member, the second with up to sixteen more.
-    The last compares what is still apart in a bucket, pair by pair, so that
-    no link between components is lost.
+    each bucket with its smallest member, the second with up to ``PIVOTS``
+    more.  The last compares what is still apart, so that no link between
+    components is lost: small buckets pair by pair, large ones block against
+    block, which sends each document once per block and returns links only.
     """
     rows = classes.select("rep", "size", F.explode("bands").alias("band"))
     buckets = staged(rows.groupBy("band").agg(F.min(F.struct("rep", "size")).alias("pivot"), F.count("*").alias("n")).where("n > 1"))
@@ -76,21 +80,33 @@ def _group_classes(classes: DataFrame, texts: DataFrame, words: int, percent: in
     pairs = rows.join(buckets, "band").where(alike).select(F.col("pivot.rep").alias("a"), F.col("rep").alias("b"))
     links = _confirmed(pairs, texts, words, percent, lower)
     groups = connected(links)
-    for pivots in (16, None):
-        labelled = rows.join(groups, rows["rep"] == groups["node"], "left").select("band", "rep", "size", F.coalesce("root", "rep").alias("label"))
-        apart = labelled.groupBy("band").agg(F.count("*").alias("n"), F.min("label").alias("low"), F.max("label").alias("high"))
-        labelled = staged(labelled.join(apart.where("n > 2 AND low != high").select("band"), "band"))
-        if labelled.isEmpty():
-            break
-        pivot = F.struct("rep", "size", "label").alias("pivot")
-        if pivots:
-            chosen = labelled.groupBy("band", F.pmod(F.xxhash64("rep"), F.lit(pivots))).agg(F.min(F.struct("rep", "size", "label")).alias("pivot")).select("band", "pivot")
-        else:
-            chosen = labelled.select("band", pivot)
-        pairs = labelled.join(chosen, "band").where(alike & F.expr("label != pivot.label")).select(F.least("rep", "pivot.rep").alias("a"), F.greatest("rep", "pivot.rep").alias("b"))
-        links = links.union(_confirmed(pairs, texts, words, percent, lower))
-        groups = connected(links)
-    return groups
+    apart = _still_apart(rows, groups)
+    pivot = F.struct("rep", "size", "label").alias("pivot")
+    unlike = alike & F.expr("label != pivot.label")
+    ordered = [F.least("rep", "pivot.rep").alias("a"), F.greatest("rep", "pivot.rep").alias("b")]
+    chosen = apart.groupBy("band", F.pmod(F.xxhash64("rep"), F.lit(PIVOTS))).agg(F.min(pivot).alias("pivot")).select("band", "pivot")
+    links = links.union(_confirmed(apart.join(chosen, "band").where(unlike).select(*ordered), texts, words, percent, lower))
+    apart = _still_apart(rows, connected(links))
+    small = apart.where(f"n <= {2 * PIVOTS}")
+    pairs = small.join(small.select("band", pivot), "band").where(unlike & F.expr("rep < pivot.rep")).select(*ordered)
+    links = links.union(_confirmed(pairs, texts, words, percent, lower)).union(_linked_in_blocks(apart.where(f"n > {2 * PIVOTS}"), texts, words, percent, lower))
+    return connected(links)
+
+
+def _still_apart(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members of buckets that hold several components: (band, rep, size, label, n, shingles)."""
+    labelled = rows.join(groups, rows["rep"] == groups["node"], "left").select("band", "rep", "size", F.coalesce("root", "rep").alias("label"))
+    buckets = labelled.groupBy("band").agg(F.count("*").alias("n"), F.sum("size").alias("shingles"), F.min("label").alias("low"), F.max("label").alias("high"))
+    return staged(labelled.join(buckets.where("n > 2 AND low != high").select("band", "n", "shingles"), "band"))
+
+
+def _linked_in_blocks(apart: DataFrame, texts: DataFrame, words: int, percent: int, lower: bool) -> DataFrame:
+    """Links between members of a bucket with different labels: (a, b)."""
+    blocks = F.ceil(F.greatest(F.col("n") / BLOCK, F.col("shingles") / BLOCK_SHINGLES))
+    dealt = apart.select("band", "rep", "label", F.pmod(F.xxhash64("rep"), blocks).alias("block"), F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("other"))
+    cells = dealt.select("band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "label", F.col("rep").alias("doc_id"))
+    grouped = cells.join(texts, "doc_id").repartition("band", "low", "high").sortWithinPartitions("band", "low", "high")
+    return staged(grouped.mapInArrow(partial(_compare_blocks, words=words, percent=percent, lower=lower), "a long, b long").distinct())
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int, lower: bool) -> DataFrame:
@@ -124,6 +140,56 @@ def _compare(batches: Iterator[pa.RecordBatch], words: int, percent: int, lower:
         yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], ["a", "b"])
 
 
+def _compare_blocks(batches: Iterator[pa.RecordBatch], words: int, percent: int, lower: bool) -> Iterator[pa.RecordBatch]:
+    cell, members = None, []
+    for batch in row_slices(batches):
+        rows = zip(*(batch.column(name).to_pylist() for name in ("band", "low", "high", "block", "label", "doc_id")), strict=True)
+        for (*key, block, label, doc), shingles in zip(rows, shingle_sets(batch.column("text"), words, lower), strict=True):
+            if key != cell:
+                yield _links_of_cell(cell, members, percent)
+                cell, members = key, []
+            members.append((block, label, doc, shingles))
+    yield _links_of_cell(cell, members, percent)
+
+
+def _links_of_cell(cell: list | None, members: list[tuple], percent: int) -> pa.RecordBatch:
+    """Links between the two blocks of a cell, or within its only block."""
+    links = np.zeros((2, 0), dtype=np.int64)
+    if members:
+        block, label, doc = (np.array([m[i] for m in members]) for i in range(3))
+        # What lies in the most frequent component needs no link to itself.
+        kinds, counts = np.unique(label, return_counts=True)
+        common = label == kinds[np.argmax(counts)]
+        first = np.flatnonzero(~common)
+        sizes = np.array([len(m[3]) for m in members])
+        shared = common_shingles([m[3] for m in members], first)
+        linked = 100 * shared >= percent * (sizes[first][:, None] + sizes - shared)
+        linked &= label[first][:, None] != label
+        if cell[1] != cell[2]:
+            linked &= block[first][:, None] != block
+        a, b = np.nonzero(linked)
+        links = np.stack([np.minimum(doc[first[a]], doc[b]), np.maximum(doc[first[a]], doc[b])])
+    return pa.RecordBatch.from_arrays([pa.array(x) for x in links], ["a", "b"])
+
+
+def common_shingles(sets: list[np.ndarray], first: np.ndarray) -> np.ndarray:
+    """Shingles that each set in ``first`` has in common with every set."""
+    doc = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, column, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    number = np.cumsum(holders > 1) - 1
+    kept = holders[column] > 1
+    doc, column = doc[kept], number[column[kept]]
+    order = np.argsort(column, kind="stable")
+    doc, column = doc[order], column[order]
+    total = np.zeros((len(first), len(sets)), dtype=np.float32)
+    for low in range(0, int(number[-1]) + 1, COLUMNS):
+        part = slice(*np.searchsorted(column, [low, low + COLUMNS]))
+        held = np.zeros((len(sets), COLUMNS), dtype=np.float32)
+        held[doc[part], column[part] - low] = 1
+        total += held[first] @ held.T
+    return total.astype(np.int64)
+
+
 def shingle_sets(texts: pa.Array, n: int, lower: bool) -> list[np.ndarray]:
     """Sorted distinct shingle hashes of each text."""
     words = split_words(texts, lower)
