@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from grossnet.llm.words import combine, mix, row_slices, split_words, whole_runs
 
 MINIMISER_WORDS = 3
-SLICE_BYTES = 8 << 20
-BUCKETS_PER_PARTITION = 4
+SLICE_BYTES = 4 << 20
+BUCKETS_PER_PARTITION = 8
 
 
 def remove_repeated_passages(
@@ -43,14 +43,15 @@ def remove_repeated_passages(
     Repeated rows with one id are the same document and do not remove each
     other's words.  Rows without an id are left as they are.
 
-    A partition's windows are sorted in memory: size
-    ``spark.sql.shuffle.partitions`` so that each holds about 100 MB of text.
+    A bucket's windows are sorted in memory, and a partition holds about
+    ``BUCKETS_PER_PARTITION`` buckets: size ``spark.sql.shuffle.partitions`` so
+    that a partition holds about 100 MB of text.
     """
     session = docs.sparkSession
     buckets = BUCKETS_PER_PARTITION * int(session.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text")).where("doc IS NOT NULL")
     packed = texts.mapInArrow(partial(_pack, n=window, buckets=buckets), "bucket long, packed binary, doc long, start long, stop long")
-    ranges = packed.repartition("bucket").mapInArrow(partial(_repeats_in_buckets, n=window), "doc long, start long, stop long")
+    ranges = packed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(partial(_repeats_in_buckets, n=window), "doc long, start long, stop long")
     cuts = ranges.groupBy("doc").agg(F.collect_list(F.struct("start", "stop")).alias("repeated_ranges"))
     docs = docs.drop("n_words", "n_removed")
     joined = docs.join(cuts, F.col(id_col) == F.col("doc"), "left").drop("doc")
@@ -110,12 +111,16 @@ def _to_bytes(batch: pa.RecordBatch) -> bytes:
 
 def _repeats_in_buckets(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
     names = ["doc", "start", "stop"]
-    parts: list[tuple[np.ndarray, ...]] = []
+    bucket, parts = None, []
     for batch in batches:
         ready = batch.filter(batch.column("packed").is_null())
         if ready.num_rows:
             yield ready.select(names)
-        for blob in batch.column("packed").drop_null():
+        sent = batch.filter(batch.column("packed").is_valid())
+        for number, blob in zip(sent.column("bucket").to_pylist(), sent.column("packed"), strict=True):
+            if number != bucket:
+                yield _repeats(parts, n)
+                bucket, parts = number, []
             strings = pa.ipc.open_stream(blob.as_buffer()).read_next_batch()
             words = split_words(strings.column("text").cast(pa.large_binary()).view(pa.large_string()))
             at = whole_runs(words, n)
@@ -123,11 +128,17 @@ def _repeats_in_buckets(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[p
             doc = strings.column("doc").to_numpy()[row]
             start = strings.column("start").to_numpy()[row] + at - words.bounds[row]
             parts.append((combine(words.hashes, n)[at], combine(words.hashes, n, seed=1)[at], doc, start))
+    yield _repeats(parts, n)
+
+
+def _repeats(parts: list[tuple[np.ndarray, ...]], n: int) -> pa.RecordBatch:
+    """Ranges of the windows of a bucket that also start earlier."""
+    found = (np.zeros(0, dtype=np.int64),) * 3
     if parts:
         low, high, doc, start = (np.concatenate([p[i] for p in parts]) for i in range(4))
-        parts.clear()
         later = _later(low, high, doc, start)
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in _ranges(doc[later], start[later], n)], names)
+        found = _ranges(doc[later], start[later], n)
+    return pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["doc", "start", "stop"])
 
 
 def _later(low: np.ndarray, high: np.ndarray, doc: np.ndarray, start: np.ndarray) -> np.ndarray:
