@@ -83,7 +83,7 @@ def _adjustment_units(trend: Column, adj: tuple) -> Column:
     )
 
 
-def series_pass(grain: DataFrame, tier_map: DataFrame, config: WarehouseConfig = DEFAULT_CONFIG) -> DataFrame:
+def series_pass(grain: DataFrame, tier_map: DataFrame | None, config: WarehouseConfig = DEFAULT_CONFIG) -> DataFrame:
     """The per-series window pass over grain rows (see module docstring).
 
     Adds ``tier``, ``gross_price``, ``last_year_qty``, ``prev_avg``,
@@ -91,8 +91,11 @@ def series_pass(grain: DataFrame, tier_map: DataFrame, config: WarehouseConfig =
     ``projected_price``, ``base_tier``, ``prior_base_row`` and
     ``prior_projected_forecast``.
     """
-    rows = grain.join(tier_map, SERIES, "left")
-    rows = rows.withColumn("tier", F.element_at(F.col("_tier_by_year"), F.col("year"))).drop("_tier_by_year")
+    if tier_map is None:  # prices and forecasts need no tier
+        rows = grain.withColumn("tier", F.lit(None).cast("int"))
+    else:
+        rows = grain.join(tier_map, SERIES, "left")
+        rows = rows.withColumn("tier", F.element_at(F.col("_tier_by_year"), F.col("year"))).drop("_tier_by_year")
     rows = rows.withColumn("gross_price", ratio_by_count("gross", "sold_quantity", 4, precision=18))
 
     w = Window.partitionBy(SERIES).orderBy("month_idx")

@@ -314,6 +314,7 @@ customer_quarter_transactions = _report(reports.customer_quarter_transactions)
 customer_monthly_gross = _report(reports.customer_monthly_gross)
 customer_yearly_gross = _report(reports.customer_yearly_gross)
 top_customers_net = _report(reports.top_customers_net)
+top_customers_gross = _report(reports.top_customers_gross)
 customer_active_months = _report(reports.customer_active_months)
 customer_avg_quantity = _report(reports.customer_avg_quantity)
 customer_rfm = _report(reports.customer_rfm)
@@ -348,11 +349,13 @@ customer_year_rows = _report(reports.customer_year_rows)
 # -- measures -------------------------------------------------------------------------------------
 
 gross_margin = _report(measures.gross_margin)
+gross_margin_by_customer = _report(measures.gross_margin_by_customer)
 net_profit = _report(measures.net_profit)
 profit_and_loss = _report(measures.profit_and_loss)
 ytd_ytg_sales = _report(measures.ytd_ytg_sales)
 last_year_comparison = _report(measures.last_year_comparison)
 forecast_accuracy_by_market = _report(measures.forecast_accuracy_by_market)
+forecast_accuracy_by_product = _report(measures.forecast_accuracy_by_product)
 forecast_bias_risk = _report(measures.forecast_bias_risk)
 segment_market_share = _report(measures.segment_market_share)
 sales_drilldown = _report(measures.sales_drilldown)
@@ -410,24 +413,21 @@ def guarded_sales_stream(spark, source_dir):
 
     root = os.path.join(output_root(spark, source_dir), "sales_feed")
     fact = _wh(spark, source_dir).fact_sales_monthly
-    return run_guarded_sales_stream(spark, source_dir, fact, root, file_pattern="monthly_sales_feed.parquet")
+    return run_guarded_sales_stream(spark, f"{source_dir}/monthly_sales_feed.parquet", fact, root)
 
 
 def incremental_warehouse_refresh(spark, source_dir):
     """Fold the parsed extract files into a stored warehouse; returns its waterfall rows.
 
-    The first run builds the store from the order lines; every run then adds
-    the extract's accepted lines that are not stored yet and rewrites only
-    the years they affect.
+    Each run compares the order lines and the extract's accepted lines with
+    what the store was built from, and rebuilds only the years that differ.
     """
     from grossnet.plans.incremental import WarehouseStore
     from grossnet.sources.order_files import parse_order_files
 
     store = WarehouseStore(spark, os.path.join(output_root(spark, source_dir), "incremental"))
-    if not store.exists():
-        store.initialize(read_table(spark, source_dir, "order_lines"))
     accepted, _ = parse_order_files(read_table(spark, source_dir, "order_files"))
-    store.refresh(accepted)
+    store.refresh(read_table(spark, source_dir, "order_lines"), accepted)
     return store.waterfall()
 
 

@@ -1,6 +1,6 @@
-"""Incremental warehouse refresh for new and late order lines.
+"""Incremental warehouse refresh for new, changed, removed and late order lines.
 
-What a new line can change:
+What a line can change:
 
 * its calendar year's grain rows, and through the sales tiers every row of
   that year (tiers rank a whole year);
@@ -8,31 +8,28 @@ What a new line can change:
 * the customer and product names (largest value per code), which appear on
   rows of every year.
 
-The store therefore keeps the order lines and the priced waterfall rows
-partitioned by calendar year, and the dimensions separately.  A refresh
-appends only lines it has not stored yet, recomputes the waterfall rows of
-the affected years from those years' lines alone (partition pruning reads
-nothing else), replaces just those year partitions, and merges the new lines
-into the dimensions with ``max`` (which is exact incrementally).  Names are
-attached when the waterfall is read, so a name change needs no rewrite.
-The result equals a full rebuild over all lines.
+The store keeps the order lines and the monthly tables by calendar year.  A
+refresh compares a row count and a sum of row hashes per order year with those
+that the store was built from, and rebuilds only the years that differ.  It
+writes them to a folder of its own and, last of all, a manifest that says which
+folder holds each year.  Readers follow the newest complete manifest, so a
+refresh that stops half-way changes nothing, and the next one starts it anew.
+The result equals a full build over the same lines.
 """
 
 from __future__ import annotations
 
 import os
+from collections import namedtuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grossnet.config import DEFAULT_CONFIG, WarehouseConfig
 from grossnet.operators import dimensions
-from grossnet.plans.ingest import stored_table
 from grossnet.plans.warehouse import Warehouse
-from grossnet.session import checkpoint_dir
 from grossnet.sources.tables import ORDER_LINE_COLUMNS, ORDER_LINES_SCHEMA
 
-LINE_KEYS = ["file_name", "line_no"]
 ROW_COLUMNS = [
     "sales_month",
     "product_code",
@@ -65,148 +62,145 @@ OUTPUT_COLUMNS = [
 ]
 
 
-def _stored_lines(lines: DataFrame, file_name=None, line_no=None) -> DataFrame:
+_Entry = namedtuple("_Entry", "kind year rows digest refresh")
+
+# Tables that a calendar year's lines decide, with the projected year's.
+YEARLY_TABLES = (
+    "fact_sales_monthly",
+    "gross_price",
+    "pre_invoice_deduction",
+    "post_invoice_deductions",
+    "manufacturing_cost",
+    "freight_cost",
+)
+MANIFEST = "kind string, year int, rows bigint, digest decimal(38,0), refresh int"
+
+
+def _stored_lines(lines: DataFrame) -> DataFrame:
     """Order lines in store layout: the loaded columns, their source key and order year."""
     cols = [F.col(c).cast(ORDER_LINES_SCHEMA[c].dataType).alias(c) for c in ORDER_LINE_COLUMNS]
-    return lines.select(
-        *cols,
-        (F.col("file_name") if file_name is None else file_name).cast("string").alias("file_name"),
-        (F.col("line_no") if line_no is None else line_no).cast("bigint").alias("line_no"),
-        F.year("order_date").alias("order_year"),
-    )
+    source = [
+        (F.col(c) if c in lines.columns else F.lit(None)).cast(kind).alias(c)
+        for c, kind in (("file_name", "string"), ("line_no", "bigint"))
+    ]
+    return lines.select(*cols, *source, F.year("order_date").alias("order_year"))
 
 
 class WarehouseStore:
-    """Order lines, priced waterfall rows and dimensions kept under one folder."""
+    """Order lines, monthly tables and dimensions kept under one folder."""
 
     def __init__(self, spark: SparkSession, root: str, config: WarehouseConfig = DEFAULT_CONFIG):
         self.spark = spark
         self.root = root
         self.config = config
-        self.lines_path = os.path.join(root, "order_lines")
-        self.rows_path = os.path.join(root, "waterfall_rows")
-        self.customers_path = os.path.join(root, "dim_customer")
-        self.products_path = os.path.join(root, "dim_product")
-
-    def exists(self) -> bool:
-        return stored_table(self.spark, self.rows_path) is not None
-
-    # -- full build ----------------------------------------------------------------
-    def initialize(self, orders: DataFrame) -> None:
-        """Full build from ``orders`` (lines without a source file key)."""
-        lines = _stored_lines(orders, F.lit(None), F.lit(None))
-        lines.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
-            "order_year"
-        ).parquet(self.lines_path)
-        stored = self.lines()
-        wh = Warehouse(stored, self.config)
-        self._write_rows(wh.waterfall_rows, static=True)
-        self._write_version(dimensions.dim_customer(stored), self.customers_path)
-        self._write_version(dimensions.dim_product(stored), self.products_path)
-
-    def lines(self, years: list[int] | None = None) -> DataFrame:
-        frame = self.spark.read.parquet(self.lines_path)
-        if years is not None:
-            frame = frame.where(F.col("order_year").isin(*years))
-        return frame
-
-    def _write_rows(self, rows: DataFrame, static: bool = False) -> None:
-        (
-            rows.select(*ROW_COLUMNS, F.year("sales_month").alias("sales_year"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "static" if static else "dynamic")
-            .partitionBy("sales_year")
-            .parquet(self.rows_path)
-        )
 
-    # -- incremental refresh ----------------------------------------------------------
-    def refresh(self, new_lines: DataFrame) -> dict:
-        """Add ``new_lines`` (keyed by ``file_name, line_no``) and rewrite what they affect.
+    # -- refresh -----------------------------------------------------------------
+    def refresh(self, orders: DataFrame, extracts: DataFrame | None = None) -> dict:
+        """Make the store equal a full build over ``orders`` and the lines of ``extracts``.
 
-        Lines already stored are skipped, so a rerun changes nothing.
+        Returns the order years whose lines differed and the years rebuilt; a
+        rerun over the same lines changes nothing.
         """
-        candidates = _stored_lines(new_lines)
-        stored_keys = self.lines().where(F.col("file_name").isNotNull()).select(*LINE_KEYS)
-        # A reliable checkpoint freezes the batch: once it is appended, a
-        # recomputation of the anti join would find it stored and lose it.
-        checkpoint_dir(self.spark)
-        fresh = candidates.join(stored_keys, LINE_KEYS, "left_anti").checkpoint(eager=True)
-        # The distinct calendar years of a batch: at most a few values.
-        years = sorted(
-            r[0] for r in fresh.select("order_year").where(F.col("order_year").isNotNull()).distinct().collect()
-        )
-        added = fresh.count()
-        if added == 0:
-            return {"lines_added": 0, "years_rewritten": []}
-        # Dimensions first: merging is idempotent, so a failure before the
-        # append below is repaired by simply rerunning the refresh.
-        self._merge_dimensions(fresh)
-        fresh.write.mode("append").partitionBy("order_year").parquet(self.lines_path)
+        wanted = _stored_lines(orders)
+        if extracts is not None:
+            wanted = wanted.unionByName(_stored_lines(extracts))
+        found = self._digests(wanted)
+        old = self._manifest()
+        known = {r.year: (r.rows, r.digest) for r in old if r.kind == "lines"}
+        changed = {y for y in found.keys() | known.keys() if found.get(y) != known.get(y)}
+        if not changed:
+            return {"years_changed": [], "years_rewritten": []}
+        number = max((r.refresh for r in old), default=0) + 1
         base = self.config.base_year
-        affected = set(years)
+        affected = {y for y in changed if y is not None}
         if base in affected:
             affected.add(base + 1)
-        sources = set(affected)
-        if base + 1 in affected:
-            sources.add(base)
+        sources = affected | ({base} if base + 1 in affected else set())
+        # Years that did not change keep the folder they are in.
+        manifest = [tuple(r) for r in old if r.year not in (changed if r.kind == "lines" else affected)]
+        manifest = [r for r in manifest if r[0] != "dimensions"]
+        manifest += [("lines", y, *found[y], number) for y in changed if y in found]
+        manifest += [("tables", y, None, None, number) for y in affected]
+        manifest += [("dimensions", None, None, None, number)]
+        differs = F.col("order_year").isin(*affected) | (F.lit(None in changed) & F.col("order_year").isNull())
+        self._write(wanted.where(differs), "order_lines", number, "order_year")
+        rows = [_Entry(*r) for r in manifest]
+        lines = self._read("order_lines", "lines", "order_year", rows)
+        self._write(dimensions.dim_customer(lines), "dim_customer", number)
+        self._write(dimensions.dim_product(lines), "dim_product", number)
         if affected:
-            wh = Warehouse(self.lines(sorted(sources)), self.config)
-            rows = wh.waterfall_rows.where(F.year("sales_month").isin(*sorted(affected)))
-            self._write_rows(rows)
-        return {"lines_added": added, "years_rewritten": sorted(affected)}
-
-    def _merge_dimensions(self, fresh: DataFrame) -> None:
-        """Fold the new lines into the dimensions; ``max`` merges exactly.
-
-        Each merge is written as a new version folder beside the old one and
-        never over the version being read.
-        """
-        for path, build in (
-            (self.customers_path, dimensions.dim_customer),
-            (self.products_path, dimensions.dim_product),
-        ):
-            old = self._read_version(path)
-            key = old.columns[0]
-            merged = (
-                old.unionByName(build(fresh))
-                .groupBy(key)
-                .agg(*[F.max(c).alias(c) for c in old.columns[1:]])
-            )
-            self._write_version(merged, path)
-
-    def _versions(self, path: str) -> list[int]:
+            wh = Warehouse(lines.where(F.col("order_year").isin(*sources)), self.config)
+            for name, table in (("waterfall_rows", wh.waterfall_rows.select(*ROW_COLUMNS)), *((t, wh.table(t)) for t in YEARLY_TABLES)):
+                dated = table.withColumn("sales_year", F.year("sales_month"))
+                self._write(dated.where(F.col("sales_year").isin(*affected)), name, number, "sales_year")
+        self._write_manifest(manifest)
+        return {"years_changed": sorted(changed, key=str), "years_rewritten": sorted(affected)}
+
+    @staticmethod
+    def _digests(lines: DataFrame) -> dict:
+        """Row count and sum of row hashes per order year; a few entries."""
+        digest = F.sum(F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("\0")) for c in lines.columns]).cast("decimal(38,0)"))
+        years = lines.groupBy("order_year").agg(F.count("*").alias("rows"), digest.alias("digest")).collect()
+        return {r["order_year"]: (r["rows"], r["digest"]) for r in years}
+
+    # -- files -------------------------------------------------------------------
+    def _write(self, frame: DataFrame, table: str, number: int, year: str | None = None) -> None:
+        """Write one refresh's part of a table, over what an interrupted refresh left there."""
+        writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        if year:
+            writer = writer.partitionBy(year)
+        writer.parquet(os.path.join(self.root, table, f"refresh={number}"))
+
+    def _read(self, table: str, kind: str, year: str, manifest: list) -> DataFrame:
+        """The years of ``table``, each from the refresh that wrote it last."""
+        held: dict[int, list] = {}
+        for entry in manifest:
+            if entry.kind == kind:
+                held.setdefault(entry.refresh, []).append(entry.year)
+        parts = None
+        for number, years in sorted(held.items()):
+            part = self.spark.read.option("basePath", os.path.join(self.root, table)).parquet(os.path.join(self.root, table, f"refresh={number}"))
+            wanted = F.col(year).isin(*[y for y in years if y is not None]) if any(y is not None for y in years) else F.lit(False)
+            part = part.where(wanted | F.col(year).isNull() if None in years else wanted).drop("refresh")
+            parts = part if parts is None else parts.unionByName(part)
+        if parts is None:
+            raise FileNotFoundError(f"{self.root} holds no {table}")
+        return parts
+
+    def _manifest_versions(self) -> list[int]:
         jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        folder = jvm.org.apache.hadoop.fs.Path(path)
-        fs = folder.getFileSystem(conf)
-        if not fs.exists(folder):
-            return []
-        found = []
-        for status in fs.listStatus(folder):
-            name = status.getPath().getName()
-            if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found.append(int(name.split("=", 1)[1]))
-        return sorted(found)
-
-    def _read_version(self, path: str) -> DataFrame:
-        versions = self._versions(path)
+        folder = jvm.org.apache.hadoop.fs.Path(os.path.join(self.root, "manifest"))
+        fs = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        names = [status.getPath() for status in fs.listStatus(folder)] if fs.exists(folder) else []
+        done = [p.getName() for p in names if fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))]
+        return sorted(int(name.split("=", 1)[1]) for name in done)
+
+    def _manifest(self) -> list:
+        versions = self._manifest_versions()
         if not versions:
-            raise FileNotFoundError(f"no stored version under {path}")
-        return self.spark.read.parquet(os.path.join(path, f"version={versions[-1]}"))
+            return []
+        return self.spark.read.schema(MANIFEST).parquet(os.path.join(self.root, "manifest", f"version={versions[-1]}")).collect()
+
+    def _write_manifest(self, manifest: list[tuple]) -> None:
+        number = max(self._manifest_versions(), default=0) + 1
+        frame = self.spark.createDataFrame(manifest, MANIFEST).coalesce(1)
+        frame.write.mode("overwrite").parquet(os.path.join(self.root, "manifest", f"version={number}"))
+
+    # -- reading -----------------------------------------------------------------
+    def table(self, name: str) -> DataFrame:
+        """A stored table of ``YEARLY_TABLES``, or ``waterfall_rows``."""
+        return self._read(name, "tables", "sales_year", self._manifest()).drop("sales_year")
 
-    def _write_version(self, frame: DataFrame, path: str) -> None:
-        versions = self._versions(path)
-        nxt = versions[-1] + 1 if versions else 1
-        frame.write.mode("errorifexists").parquet(os.path.join(path, f"version={nxt}"))
+    def dimension(self, name: str) -> DataFrame:
+        """``dim_customer`` or ``dim_product``."""
+        number = next(r.refresh for r in self._manifest() if r.kind == "dimensions")
+        return self.spark.read.parquet(os.path.join(self.root, name, f"refresh={number}"))
 
-    # -- reading ----------------------------------------------------------------------------
     def waterfall(self) -> DataFrame:
         """The stored waterfall rows whose codes are in both dimensions."""
-        rows = self.spark.read.parquet(self.rows_path).drop("sales_year")
-        cust = self._read_version(self.customers_path).select("customer_code")
-        prod = self._read_version(self.products_path).select("product_code")
         return (
-            rows.join(cust, "customer_code", "left_semi")
-            .join(prod, "product_code", "left_semi")
+            self.table("waterfall_rows")
+            .join(self.dimension("dim_customer").select("customer_code"), "customer_code", "left_semi")
+            .join(self.dimension("dim_product").select("product_code"), "product_code", "left_semi")
             .select(*OUTPUT_COLUMNS)
         )

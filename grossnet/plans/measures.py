@@ -78,6 +78,12 @@ def gross_margin(wh: Warehouse, by: list[str] | None = None) -> DataFrame:
     )
 
 
+def gross_margin_by_customer(wh: Warehouse) -> DataFrame:
+    """Gross margin per customer code and fiscal year, with the customer's name."""
+    by = ["customer_code", "fiscal_year", "customer_name"]
+    return gross_margin(wh, by)
+
+
 def expensed_rows(wh: Warehouse) -> DataFrame:
     """Costed rows with advertising and other operating expense amounts.
 
@@ -264,6 +270,10 @@ def forecast_accuracy_by_market(wh: Warehouse) -> DataFrame:
     return forecast_accuracy_by(wh, ["market", "fiscal_year"])
 
 
+def forecast_accuracy_by_product(wh: Warehouse) -> DataFrame:
+    return forecast_accuracy_by(wh, ["product_code", "fiscal_year"])
+
+
 def forecast_bias_risk(wh: Warehouse) -> DataFrame:
     """Per customer and fiscal year: bias (net error percent) and the stock risk it signals."""
     rows = wh.actual_vs_forecast.join(

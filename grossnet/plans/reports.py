@@ -334,6 +334,11 @@ def customer_monthly_gross(wh: Warehouse, customer: str = DEFAULT_CUSTOMER) -> D
     return rows.groupBy("sales_month").agg(_gross_g("monthly_sales")).orderBy("sales_month")
 
 
+def top_customers_gross(wh: Warehouse, n: int = 10) -> DataFrame:
+    """Customers (by name) with the largest gross sales of all time."""
+    return _top(customer_gross_sales(wh), "gross_sales", "customer_name", n)
+
+
 def customer_yearly_gross(wh: Warehouse, customer: str = DEFAULT_CUSTOMER, market: str = "US") -> DataFrame:
     rows = fact_with_price(wh).where((F.col("customer_code") == customer) & (F.col("market") == market))
     return rows.groupBy("fiscal_year").agg(_gross_g("yearly_sales")).orderBy("fiscal_year")

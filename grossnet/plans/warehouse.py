@@ -110,9 +110,16 @@ class Warehouse:
         tier_map = series.tiers_by_series(self.tier_ranks)
         return series.series_pass(self.series_grain, tier_map, self.config)
 
+    @property
+    def priced_series(self) -> DataFrame:
+        """The series pass without tiers, unless one with tiers exists: nothing is ranked for it."""
+        if "series_frame" in self.__dict__:
+            return self.series_frame
+        return series.series_pass(series.series_grain(self.base), None, self.config)
+
     @cached_property
     def gross_price(self) -> DataFrame:
-        return pricing.gross_price(self.series_frame, self.config)
+        return pricing.gross_price(self.priced_series, self.config)
 
     def _rates(self, *columns: str) -> DataFrame:
         cards = [self.config.card(c) for c in columns]
@@ -136,11 +143,11 @@ class Warehouse:
 
     @cached_property
     def demand_forecast(self) -> DataFrame:
-        return forecast.demand_forecast(self.series_frame, self.config)
+        return forecast.demand_forecast(self.priced_series, self.config)
 
     @cached_property
     def actual_vs_forecast(self) -> DataFrame:
-        return forecast.actual_vs_forecast(self.series_frame, self.fact_sales_monthly, self.config)
+        return forecast.actual_vs_forecast(self.priced_series, self.fact_sales_monthly, self.config)
 
     # -- waterfall and what it feeds -----------------------------------------
     @cached_property

@@ -13,7 +13,7 @@ the per-file window cannot skew.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grossnet.sources.tables import ORDER_LINE_COLUMNS, ORDER_LINES_SCHEMA
@@ -50,7 +50,8 @@ DECIMAL_COLUMNS = {"sales": "decimal(18,4)", "discount": "decimal(7,4)", "profit
 CHECKED_NUMBERS = ("sales", "quantity", "discount")
 
 _CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
-_QUOTED = r'"(?:[^"]|"")*"'
+# Possessive, so that a long quoted field needs no deep recursion.
+_QUOTED = r'"(?:[^"]++|"")*+"'
 
 
 def field_count(line: Column) -> Column:
@@ -107,15 +108,16 @@ def _date_in(style: tuple, c: Column) -> Column:
 
 def with_file_date_style(records: DataFrame) -> DataFrame:
     """Add ``date_style``: per file, the style in which most of its dates are real days."""
-    per_file = Window.partitionBy("file_name")
     counts = {}
     for style in DATE_STYLES:
         valid = (
             _date_in(style, F.col("f_order_date")).isNotNull().cast("int")
             + _date_in(style, F.col("f_ship_date")).isNotNull().cast("int")
         )
-        counts[style[0]] = F.sum(valid).over(per_file)
-    frame = records.withColumns({f"_n_{k}": v for k, v in counts.items()})
+        counts[style[0]] = F.sum(valid)
+    # One small row per file, joined back, so that a large file's records
+    # never have to meet in one task.
+    per_file = records.groupBy(F.col("file_name").alias("_file")).agg(*[v.alias(f"_n_{k}") for k, v in counts.items()])
     best = None
     for name, *_ in DATE_STYLES:
         others = [o for o, *_ in DATE_STYLES if o != name]
@@ -125,7 +127,8 @@ def with_file_date_style(records: DataFrame) -> DataFrame:
             earlier = [s for s, *_ in DATE_STYLES].index(o) < [s for s, *_ in DATE_STYLES].index(name)
             wins = wins & ((F.col(f"_n_{name}") > F.col(f"_n_{o}")) if earlier else (F.col(f"_n_{name}") >= F.col(f"_n_{o}")))
         best = F.when(wins, F.lit(name)) if best is None else best.when(wins, F.lit(name))
-    return frame.withColumn("date_style", best).drop(*[f"_n_{k}" for k in counts])
+    styles = per_file.select("_file", best.alias("date_style"))
+    return records.join(styles, F.col("file_name").eqNullSafe(F.col("_file")), "left").drop("_file")
 
 
 def parse_date(style_col: Column, c: Column) -> Column:

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grossnet.functions.keys import K6, all_present
-from grossnet.plans.ingest import stored_table
+from grossnet.plans.ingest import is_folder, stored_table
 from grossnet.sources.tables import MONTHLY_SALES_FEED_SCHEMA
 
 STATUS_COLUMNS = [
@@ -43,14 +43,18 @@ STATUS_COLUMNS = [
 BATCH_COL = "micro_batch"
 
 
-def read_feed_stream(spark: SparkSession, landing_dir: str, file_pattern: str = "*.parquet") -> DataFrame:
-    """Stream feed files from a landing folder, one file per trigger in arrival order."""
-    return (
-        spark.readStream.schema(MONTHLY_SALES_FEED_SCHEMA)
-        .option("pathGlobFilter", file_pattern)
-        .option("maxFilesPerTrigger", 1)
-        .parquet(landing_dir)
-    )
+def read_feed_stream(spark: SparkSession, feed: str) -> DataFrame:
+    """Stream a feed, given as a folder of files or as a single file.
+
+    Everything that has arrived since the last run is one micro-batch, so the
+    order of rows within it follows ``arrived_at`` however they are spread
+    over files.
+    """
+    stream = spark.readStream.schema(MONTHLY_SALES_FEED_SCHEMA)
+    if is_folder(spark, feed):
+        return stream.option("pathGlobFilter", "*.parquet").parquet(feed)
+    folder, name = feed.rstrip("/").rsplit("/", 1)
+    return stream.option("pathGlobFilter", name).parquet(folder)
 
 
 def _previous(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
@@ -137,10 +141,9 @@ def _write_partition(frame: DataFrame, path: str) -> None:
 
 def run_guarded_sales_stream(
     spark: SparkSession,
-    landing_dir: str,
+    feed: str,
     fact: DataFrame,
     root: str,
-    file_pattern: str = "*.parquet",
 ) -> DataFrame:
     """Process every feed file available now, then return the feed log.
 
@@ -150,7 +153,7 @@ def run_guarded_sales_stream(
     """
     sink = GuardedSalesSink(fact, root)
     query = (
-        read_feed_stream(spark, landing_dir, file_pattern)
+        read_feed_stream(spark, feed)
         .writeStream.foreachBatch(sink)
         .option("checkpointLocation", os.path.join(root, "_stream_checkpoint"))
         .trigger(availableNow=True)

@@ -4,6 +4,9 @@ import datetime as dt
 from decimal import Decimal as D
 
 from builders import line, order_lines
+from pyspark.sql import functions as F
+
+from grossnet.sources.order_files import field_count
 from grossnet import Warehouse
 from grossnet.plans.ingest import load_orders
 from grossnet.sources.csv_files import header_mapping, read_orders_csv
@@ -57,3 +60,9 @@ def test_sql_views(spark):
     assert (row.market, row.fy, row.q) == ("M", 2014, "Q4")
     # 999.9999 gross rounds to 1000.00, less 5% and then 4.5%.
     assert row.s == D("907.25")
+
+
+def test_very_long_quoted_field(spark):
+    long = '"' + "x, " * 7000 + '""end"""'
+    frame = spark.createDataFrame([(f"1,{long},3",)], "line string")
+    assert frame.select(field_count(F.col("line"))).first()[0] == 3

@@ -14,7 +14,8 @@ from builders import line, order_lines
 from compare import diff_rows, normalized
 from grossnet import Warehouse
 from grossnet.plans import guards, jobs
-from grossnet.plans.incremental import OUTPUT_COLUMNS, WarehouseStore
+from grossnet.plans.incremental import OUTPUT_COLUMNS, YEARLY_TABLES, WarehouseStore
+from grossnet.plans.ingest import stored_table
 from grossnet.sources.tables import MONTHLY_SALES_FEED_SCHEMA, ORDER_LINE_COLUMNS, SESSION_LOGS_SCHEMA
 from grossnet.streaming.sales_stream import run_guarded_sales_stream
 
@@ -152,17 +153,71 @@ def test_incremental_refresh_equals_full_rebuild(spark, tmp_path):
     )
     new_df = new_df.checkpoint(eager=True)
     store = WarehouseStore(spark, str(tmp_path / "store"))
-    store.initialize(old_df)
-    result = store.refresh(new_df)
+    store.refresh(old_df)
+    result = store.refresh(old_df, new_df)
     assert result["years_rewritten"] == [2012, 2013, 2014, 2015]
     full = Warehouse(old_df.select(*ORDER_LINE_COLUMNS).unionByName(new_df.select(*ORDER_LINE_COLUMNS)))
     expected = normalized(full.net_sales_waterfall.select(*OUTPUT_COLUMNS).collect())
     got = normalized(store.waterfall().collect())
     assert not diff_rows(got, expected), diff_rows(got, expected)
-    assert store.refresh(new_df)["lines_added"] == 0
+    for name in YEARLY_TABLES:
+        want = full.table(name)
+        assert not diff_rows(normalized(store.table(name).select(*want.columns).collect()), normalized(want.collect())), name
+    assert store.refresh(old_df, new_df)["years_rewritten"] == []
+    # Lines that leave the source leave the store.
+    assert store.refresh(old_df)["years_rewritten"] == [2012, 2013, 2014, 2015]
+    expected = normalized(Warehouse(old_df).net_sales_waterfall.select(*OUTPUT_COLUMNS).collect())
     assert not diff_rows(normalized(store.waterfall().collect()), expected)
 
 
+def test_interrupted_refresh_is_done_again(spark, tmp_path, monkeypatch):
+    old = order_lines(spark, [line("2013-01-10", "A", "P", 100, 1), line("2014-02-10", "A", "P", 90, 2)])
+    new = order_lines(spark, [line("2013-01-10", "A", "P", 100, 1), line("2014-02-10", "A", "P", 90, 2), line("2013-03-10", "B", "P", 50, 1)])
+    store = WarehouseStore(spark, str(tmp_path / "store"))
+    store.refresh(old)
+    before = normalized(store.waterfall().collect())
+    expected = normalized(Warehouse(new).net_sales_waterfall.select(*OUTPUT_COLUMNS).collect())
+    write = WarehouseStore._write
+    for stop_after in (1, 3, 4, 3 + 1 + len(YEARLY_TABLES)):
+        done = []
+
+        def failing(self, frame, table, number, year=None, done=done, stop_after=stop_after):
+            if len(done) == stop_after:
+                raise RuntimeError("stopped")
+            write(self, frame, table, number, year)
+            done.append(table)
+
+        with monkeypatch.context() as patched:
+            patched.setattr(WarehouseStore, "_write", failing)
+            patched.setattr(WarehouseStore, "_write_manifest", lambda self, manifest: (_ for _ in ()).throw(RuntimeError("stopped")))
+            with pytest.raises(RuntimeError, match="stopped"):
+                store.refresh(new)
+        assert normalized(store.waterfall().collect()) == before
+    assert store.refresh(new)["years_rewritten"] == [2013]
+    assert not diff_rows(normalized(store.waterfall().collect()), expected)
+
+
+def test_feed_stored_as_one_file(spark, tmp_path):
+    fact = spark.createDataFrame([], "sales_month date, product_code string, customer_code string, market string, region string, sub_zone string")
+    rows = [_feed_row(i, 1, i, 1, f"P{i}", "C", 5) for i in range(1, 4)]
+    (tmp_path / "feed").mkdir()
+    _write_feed(str(tmp_path / "feed"), "feed.parquet", rows, 1_700_000_000)
+    one = run_guarded_sales_stream(spark, str(tmp_path / "feed" / "feed.parquet"), fact, str(tmp_path / "a"))
+    folder = run_guarded_sales_stream(spark, str(tmp_path / "feed"), fact, str(tmp_path / "b"))
+    assert sorted(one.collect()) == sorted(folder.collect()) and one.count() == 3
+
+
+def test_damaged_store_is_not_taken_for_an_empty_one(spark, tmp_path):
+    assert stored_table(spark, str(tmp_path / "absent")) is None
+    (tmp_path / "empty").mkdir()
+    assert stored_table(spark, str(tmp_path / "empty")) is None
+    (tmp_path / "damaged").mkdir()
+    # Deliberately corrupted: these bytes are no Parquet file.
+    (tmp_path / "damaged" / "part-0.parquet").write_bytes(b"not parquet at all")
+    with pytest.raises(Exception, match="(?i)parquet|footer"):
+        stored_table(spark, str(tmp_path / "damaged"))
+
+
 def test_purge_boundary(spark, tmp_path):
     logs = spark.createDataFrame(
         [
