@@ -26,8 +26,8 @@ from grossnet.llm.words import combine, mix, row_slices, split_words, whole_runs
 BANDS, ROWS = 32, 5
 SLOTS = 163  # a prime of at least BANDS * ROWS, so that steps visit every slot
 MEMBERS_PER_TASK_GROUP = 256
-PIVOTS = 8
-BLOCK, BLOCK_SHINGLES = 2048, 500_000  # documents of a large bucket, and their shingles, that are compared with as many others at once
+PIVOTS = 4
+BLOCK, BLOCK_SHINGLES = 1024, 250_000  # documents of a large bucket, and their shingles, that are compared with as many others at once
 COLUMNS = 1024  # shingles counted at once there
 
 
