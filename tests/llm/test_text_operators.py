@@ -66,7 +66,7 @@ def test_benchmark_items_exact_and_near(spark):
     rng, words, texts = _texts(6, 80, 3)
     item = " ".join(rng.choices(words, k=50))
     near = item.split()
-    near[49] = "changed"
+    near[25] = "changed"  # in the middle, so that no shifted window is as close
     rows = [(i, t, "x") for i, t in enumerate(texts)] + ODD
     rows += [(10, f"{texts[0]} {item.upper()} {texts[1]}", "x"), (11, f"{texts[2]} {' '.join(near)}", "x"), (12, " ".join(item.split()[:20]), "x")]
     items = spark.createDataFrame([(7, item), (8, None), (9, "")], "item_id long, text string")
