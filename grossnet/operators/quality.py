@@ -145,6 +145,34 @@ def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def validation_report(
+    sales: DataFrame, prices: DataFrame, manufacturing: DataFrame, freight: DataFrame, customers: DataFrame, products: DataFrame, regions: DataFrame
+) -> DataFrame:
+    """All checks at once: ``check_name, failed_rows, passed``, one row per check.
+
+    ``sales`` holds the actual-versus-forecast rows.  A check fails as many
+    rows as it returns; the NULL check fails once per NULL it counts.
+    """
+    failed = table_row_counts(
+        {
+            "duplicate_keys": duplicate_keys(sales),
+            "orphan_customers": orphan_codes(sales, customers, "customer_code"),
+            "missing_markets": missing_markets(sales, regions),
+            "missing_products": orphan_codes(sales, products, "product_code"),
+            "unknown_customers": not_in_codes(sales, customers, "customer_code"),
+            "invalid_prices": invalid_prices(prices),
+            "invalid_manufacturing": invalid_manufacturing(manufacturing),
+            "invalid_freight": invalid_freight(freight),
+            "negative_quantities": negative_quantities(sales),
+            "quantity_outliers": quantity_outliers(sales),
+        }
+    )
+    nulls = null_counts(sales)
+    total = reduce(lambda a, b: a + b, [F.col(c) for c in nulls.columns])
+    counts = failed.unionByName(nulls.select(F.lit("null_counts").alias("table_name"), total.alias("total_rows")))
+    return counts.select(F.col("table_name").alias("check_name"), F.col("total_rows").alias("failed_rows"), (F.col("total_rows") == 0).alias("passed"))
+
+
 def column_distribution(frame: DataFrame, columns: list[str], accuracy: int = 10000) -> DataFrame:
     """Completeness and approximate quartiles per numeric column.
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from grossnet.functions.keys import K6
 from grossnet.operators import cleaning, quality
-from grossnet.plans import jobs, measures, reports
+from grossnet.plans import exports, jobs, measures, reports
 from grossnet.plans.layout import (
     read_monthly_table,
     read_partitioned_fact,
@@ -164,6 +164,16 @@ def cast_warehouse_types(spark, source_dir):
     return cleaning.cast_warehouse_types({"actual_vs_forecast": wh.actual_vs_forecast})["actual_vs_forecast"]
 
 
+def cast_price_and_cost_types(spark, source_dir):
+    """Prices with manufacturing and freight rates, narrowed to two places."""
+    return exports.narrow_prices_and_costs(_wh(spark, source_dir), output_root(spark, source_dir))
+
+
+def remove_repeated_loads(spark, source_dir):
+    """Order lines without repeated loads, with the number of copies of each."""
+    return exports.remove_repeated_loads(read_table(spark, source_dir, "order_lines"), output_root(spark, source_dir))
+
+
 # -- validation and profiling -----------------------------------------------------------
 
 
@@ -257,6 +267,20 @@ def column_distribution(spark, source_dir):
     return quality.column_distribution(orders, ["sales", "quantity", "discount", "profit", "shipping_cost"])
 
 
+def validate_warehouse(spark, source_dir):
+    """Rows that fail each validation check of the warehouse."""
+    wh = _wh(spark, source_dir)
+    return quality.validation_report(
+        _stored_table(spark, source_dir, "actual_vs_forecast"),
+        wh.gross_price,
+        wh.manufacturing_cost,
+        wh.freight_cost,
+        read_table(spark, source_dir, "customer_master"),
+        read_table(spark, source_dir, "product_catalog"),
+        read_table(spark, source_dir, "market_regions"),
+    )
+
+
 # -- maintenance jobs ---------------------------------------------------------------------
 
 
@@ -351,6 +375,7 @@ customer_year_rows = _report(reports.customer_year_rows)
 gross_margin = _report(measures.gross_margin)
 gross_margin_by_customer = _report(measures.gross_margin_by_customer)
 net_profit = _report(measures.net_profit)
+forecast_backtest = _report(measures.forecast_backtest)
 profit_and_loss = _report(measures.profit_and_loss)
 ytd_ytg_sales = _report(measures.ytd_ytg_sales)
 last_year_comparison = _report(measures.last_year_comparison)
@@ -363,6 +388,14 @@ executive_summary = _report(measures.executive_summary)
 repeat_customers = _report(measures.repeat_customers)
 
 
+def profit_waterfall(spark, source_dir):
+    """Write the profit table, each net-sales row carried on to net profit, and read it back."""
+    frame = measures.profit_waterfall(_wh(spark, source_dir))
+    path = os.path.join(output_root(spark, source_dir), "warehouse", "profit_waterfall")
+    write_monthly_table(frame, path)
+    return read_monthly_table(spark, path).select(*frame.columns)
+
+
 # -- extract files ----------------------------------------------------------------------------------
 
 

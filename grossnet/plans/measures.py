@@ -106,6 +106,24 @@ def expensed_rows(wh: Warehouse) -> DataFrame:
     )
 
 
+def profit_waterfall(wh: Warehouse) -> DataFrame:
+    """Every net-sales row carried on to net profit; rows without cost rates drop."""
+    margin = (F.col("net_sales") - F.col("total_cost")).cast("decimal(18,2)")
+    profit = (F.col("net_sales") - F.col("total_cost") - F.col("operating_expense")).cast("decimal(18,2)")
+    return expensed_rows(wh).select(
+        *K6,
+        "fiscal_year",
+        "net_sales",
+        "manufacturing_cost",
+        "freight_cost",
+        "other_cost",
+        margin.alias("gross_margin"),
+        "ads_promotions",
+        F.col("other_operating_expense").alias("other_expense"),
+        profit.alias("net_profit"),
+    )
+
+
 def net_profit(wh: Warehouse, by: list[str] | None = None) -> DataFrame:
     """Gross margin minus banded operating expense, with profit percent of net sales."""
     by = by or ["market", "fiscal_year"]
@@ -274,6 +292,32 @@ def forecast_accuracy_by_product(wh: Warehouse) -> DataFrame:
     return forecast_accuracy_by(wh, ["product_code", "fiscal_year"])
 
 
+def forecast_backtest(wh: Warehouse) -> DataFrame:
+    """The forecast tested on the past: each month projected a year ahead against what was then sold.
+
+    One row per market and target month.  A projection uses its own month and
+    earlier ones only, so the series pass that makes next year's forecast
+    gives all of them at once.
+    """
+    cfg, year = wh.config, F.col("year")
+    none = F.lit(None).cast("bigint")
+    projected = [F.col("market"), F.add_months("sales_month", 12).alias("sales_month"), F.col("projected_forecast").alias("forecast"), none.alias("sold")]
+    actual = [F.col("market"), F.col("sales_month"), none.alias("forecast"), F.col("sold_quantity").cast("bigint").alias("sold")]
+    rows = unfold(
+        wh.priced_series,
+        [
+            (year.between(cfg.first_year, cfg.base_year - 1), projected),
+            (year.between(cfg.first_year + 1, cfg.base_year), actual),
+        ],
+    )
+    totals = rows.groupBy("market", "sales_month").agg(
+        F.coalesce(F.sum("forecast"), F.lit(0)).cast("bigint").alias("forecast_quantity"),
+        F.coalesce(F.sum("sold"), F.lit(0)).cast("bigint").alias("sold_quantity"),
+    )
+    by = ["market", "sales_month", "forecast_quantity", "sold_quantity"]
+    return forecast_error_measures(totals, by).select(*by, "net_error", "abs_error_pct", "forecast_accuracy")
+
+
 def forecast_bias_risk(wh: Warehouse) -> DataFrame:
     """Per customer and fiscal year: bias (net error percent) and the stock risk it signals."""
     rows = wh.actual_vs_forecast.join(

@@ -644,3 +644,92 @@ AVF_MORE_SQL = {
 ORACLE_SQL.update({name: PRICED_FACT + sql for name, sql in PRICED_FACT_SQL.items()})
 ORACLE_SQL.update(FILE_SQL)
 ORACLE_SQL.update({name: WAREHOUSE_AND_FORECAST + sql for name, sql in AVF_MORE_SQL.items()})
+
+ORACLE_SQL["top_customers_gross"] = ORACLE_SQL["customer_gross_sales"] + " ORDER BY gross_sales DESC NULLS LAST, customer_name LIMIT 10"
+
+FORECAST_ACCURACY_BY_PRODUCT_SQL = WAREHOUSE_AND_FORECAST + f"""
+SELECT product_code, fiscal_year, CAST(e AS BIGINT) AS net_error, {_pct("e * 100", "f * 100")} AS net_error_pct,
+       CAST(a AS BIGINT) AS absolute_net_error, {_pct("a * 100", "f * 100")} AS abs_error_pct,
+       CASE WHEN f <> 0 THEN greatest(CAST(0 AS DECIMAL(38,2)), CAST(100 AS DECIMAL(38,2)) - {_pct("a * 100", "f * 100")}) END AS forecast_accuracy
+FROM (SELECT product_code, fiscal_year, SUM(forecast_quantity) AS f, SUM(forecast_quantity - sold_quantity) AS e,
+             SUM(abs(forecast_quantity - sold_quantity)) AS a
+      FROM avf GROUP BY product_code, fiscal_year)
+"""
+
+FORECAST_BACKTEST_SQL = WAREHOUSE_AND_FORECAST + f"""
+SELECT market, sales_month, CAST(f AS BIGINT) AS forecast_quantity, CAST(q AS BIGINT) AS sold_quantity,
+       CAST(f - q AS BIGINT) AS net_error, {_pct("abs(f - q) * 100", "f * 100")} AS abs_error_pct,
+       CASE WHEN f <> 0 THEN greatest(CAST(0 AS DECIMAL(38,2)), CAST(100 AS DECIMAL(38,2)) - {_pct("abs(f - q) * 100", "f * 100")}) END AS forecast_accuracy
+FROM (SELECT market, sales_month, coalesce(SUM(f), 0) AS f, coalesce(SUM(q), 0) AS q
+      FROM (SELECT market, CAST(sales_month + INTERVAL 12 MONTH AS DATE) AS sales_month, fp AS f, NULL AS q
+            FROM fc WHERE year(sales_month) BETWEEN 2011 AND 2013
+            UNION ALL
+            SELECT market, sales_month, NULL, sold_quantity FROM fact WHERE year(sales_month) BETWEEN 2012 AND 2014)
+      GROUP BY market, sales_month)
+"""
+
+# Waterfall rows with their costs in cents.
+_COSTED = (
+    f"SELECT w.*, {rdiv('w.s2 * m.m4', '10000')} AS m2, {rdiv('w.s2 * r.f4', '10000')} AS f2, {rdiv('w.s2 * r.o4', '10000')} AS o2 "
+    f"FROM wf w JOIN mfg m ON {eq('w', 'm', K6)} JOIN frt r ON {eq('w', 'r', K6)}"
+)
+
+GROSS_MARGIN_BY_CUSTOMER_SQL = WAREHOUSE + f"""
+SELECT customer_code, fiscal_year, customer_name, {unscale("s", 2, 28)} AS net_sales, {unscale("c", 2, 28)} AS total_cost,
+       {unscale("s - c", 2, 28)} AS gross_margin, {_pct("s - c", "s")} AS margin_pct
+FROM (SELECT customer_code, fiscal_year, customer_name, SUM(s2) AS s, SUM(m2 + f2 + o2) AS c
+      FROM ({_COSTED}) GROUP BY customer_code, fiscal_year, customer_name)
+"""
+
+PROFIT_WATERFALL_SQL = WAREHOUSE + f"""
+SELECT {K6}, fiscal_year, {unscale("s2", 2, 18)} AS net_sales, {unscale("m2", 2, 18)} AS manufacturing_cost,
+       {unscale("f2", 2, 18)} AS freight_cost, {unscale("o2", 2, 18)} AS other_cost,
+       {unscale("s2 - m2 - f2 - o2", 2, 18)} AS gross_margin, {unscale("a2", 2, 18)} AS ads_promotions,
+       {unscale("e2", 2, 18)} AS other_expense, {unscale("s2 - m2 - f2 - o2 - a2 - e2", 2, 18)} AS net_profit
+FROM (SELECT c.*, {rdiv("c.s2 * x.ads", "1000")} AS a2, {rdiv("c.s2 * (x.ads + 15)", "1000")} AS e2
+      FROM ({_COSTED}) c
+      JOIN (SELECT market, region, sub_zone, fiscal_year,
+                   CASE WHEN SUM(s2) >= 20000000 THEN 60 WHEN SUM(s2) >= 10000000 THEN 55 WHEN SUM(s2) >= 5000000 THEN 50
+                        WHEN SUM(s2) >= 2000000 THEN 45 WHEN SUM(s2) >= 1000000 THEN 40 ELSE 35 END AS ads
+            FROM wf GROUP BY market, region, sub_zone, fiscal_year) x
+      ON {eq("c", "x", "market, region, sub_zone, fiscal_year")})
+"""
+
+CAST_PRICE_AND_COST_TYPES_SQL = WAREHOUSE + f"""
+SELECT g.{K6.replace(", ", ", g.")}, g.data_type, {unscale(rdiv("g.p4", "100"), 2, 12)} AS gross_price,
+       {unscale(rdiv("m.m4", "100"), 2, 12)} AS manufacturing_pct, {unscale(rdiv("r.f4", "100"), 2, 8)} AS freight_pct
+FROM gp g LEFT JOIN mfg m ON {nse("g", "m", K6)} LEFT JOIN frt r ON {nse("g", "r", K6)}
+"""
+
+CHECKS = [
+    "duplicate_keys",
+    "orphan_customers",
+    "missing_markets",
+    "missing_products",
+    "unknown_customers",
+    "invalid_prices",
+    "invalid_manufacturing",
+    "invalid_freight",
+    "negative_quantities",
+    "quantity_outliers",
+]
+
+VALIDATE_WAREHOUSE_SQL = "SELECT *, failed_rows = 0 AS passed FROM (" + " UNION ALL ".join(
+    [
+        "SELECT 'null_counts' AS check_name, CAST(null_customers + null_products + null_markets + null_regions + null_sub_zones "
+        f"+ null_quantities AS BIGINT) AS failed_rows FROM ({ORACLE_SQL['null_counts']})",
+        *[f"SELECT '{name}', COUNT(*) FROM ({ORACLE_SQL[name]})" for name in CHECKS],
+    ]
+) + ")"
+
+ORACLE_SQL.update(
+    {
+        "forecast_accuracy_by_product": FORECAST_ACCURACY_BY_PRODUCT_SQL,
+        "forecast_backtest": FORECAST_BACKTEST_SQL,
+        "gross_margin_by_customer": GROSS_MARGIN_BY_CUSTOMER_SQL,
+        "profit_waterfall": PROFIT_WATERFALL_SQL,
+        "cast_price_and_cost_types": CAST_PRICE_AND_COST_TYPES_SQL,
+        "remove_repeated_loads": "SELECT *, COUNT(*) AS copies FROM order_lines GROUP BY ALL",
+        "validate_warehouse": VALIDATE_WAREHOUSE_SQL,
+    }
+)

@@ -28,6 +28,14 @@ DIRTY = [
     "duplicate_profile",
     "negative_quantities",
     "quantity_outliers",
+    "forecast_backtest",
+    "profit_waterfall",
+    "cast_price_and_cost_types",
+    "remove_repeated_loads",
+    "validate_warehouse",
+    "gross_margin_by_customer",
+    "forecast_accuracy_by_product",
+    "top_customers_gross",
 ]
 
 
