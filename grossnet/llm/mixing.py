@@ -10,6 +10,7 @@ Everything is DataFrame work.
 from __future__ import annotations
 
 import math
+import warnings
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ def mix_domains(
     targets: dict[str, float],
     domain_col: str = "domain",
     min_rate: float = 1.0,
-    max_rate: float = 10.0,
+    max_rate: float | None = None,
     labelled_docs: int = 20_000,
     words: int = 2_000,
     steps: int = 60,
@@ -39,18 +40,22 @@ def mix_domains(
     ``targets`` gives the share of tokens that each domain should have.
     ``labelled`` has texts with a domain; about ``labelled_docs`` of them,
     picked by a hash of the text, teach the classifier, which keeps the
-    ``words`` most frequent words.  ``rate`` (``min_rate`` to ``max_rate``)
-    says how often to read a document, and ``copies`` is that rate rounded up
+    ``words`` most frequent words.  ``rate`` (``min_rate`` at least) says how
+    often to read a document, and ``copies`` is that rate rounded up
     or down by a hash of the id, so that sums keep their expectation.
 
     The total grows as far as ``min_rate`` demands: with 1, no document is
-    dropped and scarce domains are repeated.  Domains without a labelled or
+    dropped and scarce domains are repeated, as often as their targets ask
+    for.  A ``max_rate`` that keeps a domain from its target is a ValueError;
+    texts too alike to be told apart may also do so, which gives a warning.
+    Domains without a labelled or
     expected token drop out and the others share their part.  Rows of one id
     are one document; a null or empty text has no tokens and rate 1 (or the
     limit nearest to it).
     """
     model, domains = _word_model(labelled.select(F.col(domain_col).alias("domain"), F.col(text_col).alias("text")), sorted(targets), labelled_docs, words)
-    start = min(max(1.0, min_rate), max_rate)
+    limits = min_rate, math.inf if max_rate is None else max_rate
+    start = min(max(1.0, min_rate), limits[1])
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     if not domains:
         shares = _tokens(texts, "doc_id").groupBy("doc_id").agg(F.count("word").alias("tokens"))
@@ -63,7 +68,7 @@ def mix_domains(
     if wanted:
         share = {k: w / sum(wanted.values()) for k, w in wanted.items()}
         total = max(sum(current), min_rate * max(current[k] / s for k, s in share.items()))
-        rated = _fit_rates(rated, {k: s * total for k, s in share.items()}, current, (min_rate, max_rate), steps, tolerance)
+        rated = _fit_rates(rated, {k: s * total for k, s in share.items()}, current, limits, steps, tolerance)
     membership = F.map_from_arrays(F.array(*map(F.lit, domains)), F.array(*[F.col(f"m{k}") for k in range(len(domains))]))
     return _with_copies(rated.select("doc_id", "tokens", membership.alias("membership"), "rate"))
 
@@ -124,16 +129,31 @@ def _fit_rates(rated: DataFrame, goal: dict[int, float], current: list[float], l
     """Projected gradient descent on the squared misses, each over the domain's current tokens.
 
     With that weighting, and the gradient taken per token, a step of 1 never
-    overshoots.
+    overshoots.  Where the lower limit keeps a domain above its goal, all goals
+    grow with it, so that the shares can still be met.
     """
     rate: Column = F.col("rate")
-    for step in range(1, steps + 1):
+    for step in range(1, steps + 2):
         sums = rated.agg(*[F.sum(F.col("tokens") * F.col(f"m{k}") * rate) for k in goal]).first()
-        misses = {k: float(total) - goal[k] for k, total in zip(goal, sums, strict=True)}
+        reached = dict(zip(goal, map(float, sums), strict=True))
+        misses = {k: reached[k] - goal[k] for k in goal}
         if all(abs(miss) <= tolerance * goal[k] for k, miss in misses.items()):
             break
+        if step > steps:
+            _report_miss(reached, goal, limits[1])
+            break
         slope = sum([F.col(f"m{k}") * (miss / current[k]) for k, miss in misses.items()], F.lit(0.0))
         rate = F.greatest(F.lit(limits[0]), F.least(F.lit(limits[1]), rate - slope))
         if step % STEPS_BETWEEN_STAGES == 0:
             rated, rate = staged(rated.withColumn("rate", rate)), F.col("rate")
+            growth = max(1.0, *[reached[k] / goal[k] for k in goal])
+            goal = {k: tokens * growth for k, tokens in goal.items()}
     return rated.withColumn("rate", F.when(F.col("tokens") > 0, rate).otherwise(F.col("rate")))
+
+
+def _report_miss(reached: dict[int, float], goal: dict[int, float], max_rate: float) -> None:
+    shares = [f"{reached[k] / sum(reached.values()):.3f} instead of {goal[k] / sum(goal.values()):.3f}" for k in goal]
+    message = f"The mix misses its targets; shares of the tokens, by name of the domain: {', '.join(shares)}"
+    if max_rate < math.inf:
+        raise ValueError(f"{message}. Raise max_rate ({max_rate}) or leave it out.")
+    warnings.warn(message, stacklevel=4)

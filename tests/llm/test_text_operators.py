@@ -99,6 +99,18 @@ def test_mix_meets_targets(spark):
     assert len(found) == 44 and all(r.copies >= 1 for r in found)
 
 
+def test_mix_meets_targets_of_scarce_domains(spark):
+    texts = {"en": "the cat and the dog ", "de": "der hund und die katze ", "fr": "le chien avec un chat ", "es": "el perro con una gata "}
+    counts = {"en": 90, "de": 4, "fr": 4, "es": 2}
+    docs = spark.createDataFrame([(1000 * k + i, texts[d] * 20, d) for k, d in enumerate(texts) for i in range(counts[d])], DOCS)
+    targets = {"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.2}
+    found = mix_domains(docs, docs, targets, domain_col="word").collect()
+    tokens = {d: sum(r.tokens * r.rate * r.membership[d] for r in found) for d in targets}
+    assert {d: t / sum(tokens.values()) for d, t in tokens.items()} == pytest.approx(targets, rel=0.02)
+    with pytest.raises(ValueError, match="max_rate"):
+        mix_domains(docs, docs, targets, domain_col="word", max_rate=10.0)
+
+
 def test_quality_and_toxicity_on_new_texts(spark):
     rng, words, good = _texts(300, 60, 5)
     good = [f"{t.capitalize()}." for t in good]
