@@ -8,6 +8,8 @@ as Parquet in between:
 3. ``repeated_passages``: cut passages that occur earlier in the corpus.
 4. ``benchmark``: drop documents that contain an item of the benchmark.
 5. ``mix``: repeat documents so that languages get their target shares.
+
+Documents without an id go through all stages like the others.
 """
 
 from __future__ import annotations
@@ -27,6 +29,15 @@ from grossnet.llm.repeated_passages import remove_repeated_passages
 from grossnet.session import checkpoint_dir
 
 
+def with_row_id(docs: DataFrame) -> DataFrame:
+    """``docs`` with row_id: the id, or a hash of the whole row where that is null.
+
+    Such a hash is 2**62 or more, so documents with an id come first.
+    """
+    own = F.xxhash64(*docs.columns).bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    return docs.withColumn("row_id", F.coalesce(F.col("doc_id").cast("long"), own))
+
+
 def language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents with a language, which fills ``lang`` where it was unknown.
 
@@ -39,28 +50,32 @@ def language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest id of each group of near duplicates.
 
-    Of rows that share an id and a group one stays; rows without an id stay.
+    Of rows that share an id and a group one stays.  A document without an id
+    stays if no other of its group has one, and then only one such does.
     """
-    kept = near_duplicates(docs).where("kept AND doc_id IS NOT NULL").select("doc_id").distinct()
-    named = docs.where("doc_id IS NOT NULL").join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.select(docs.columns).union(docs.where("doc_id IS NULL"))
+    rows = with_row_id(docs)
+    kept = near_duplicates(rows, id_col="row_id").where("kept").select(F.col("doc_id").alias("row_id")).distinct()
+    return rows.join(kept, "row_id", "left_semi").dropDuplicates(["row_id"]).select(docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without passages that occur earlier; those with nothing left are dropped."""
-    left = remove_repeated_passages(docs).where("n_words > n_removed")
+    left = remove_repeated_passages(with_row_id(docs), id_col="row_id").where("n_words > n_removed")
     return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that contain no item of the benchmark."""
-    found = find_benchmark_items(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    rows = with_row_id(docs)
+    found = find_benchmark_items(rows, spark.read.parquet(f"{folder}/benchmark.parquet"), id_col="row_id")
+    return rows.join(found.select(F.col("doc_id").alias("row_id")).distinct(), "row_id", "left_anti").select(docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents, each repeated as often as the target shares of the languages ask for."""
-    return repeat_documents(docs, mix_domains(docs, docs, LANGUAGE_TARGETS, domain_col="lang"))
+    rows = with_row_id(docs)
+    rates = mix_domains(rows, docs, LANGUAGE_TARGETS, domain_col="lang", id_col="row_id")
+    return repeat_documents(rows, rates, id_col="row_id").select(docs.columns)
 
 
 STAGES = [

@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from corpus_pipeline import one_of_each_group, without_benchmark, without_repeats
 from grossnet.llm.decontamination import find_benchmark_items
 from grossnet.llm.fingerprints import fingerprint_versions
 from grossnet.llm.mixing import mix_domains
@@ -126,3 +127,16 @@ def test_quality_and_toxicity_on_new_texts(spark):
     score = {r.doc_id: r.toxicity for r in score_toxicity(texts, train_toxicity(texts, labels)).collect()}
     right = [(score[i] >= 0.5) == (i >= 300) for i in range(0, 600, 3)]
     assert sum(right) > 0.9 * len(right)
+
+
+def test_pipeline_stages_treat_documents_without_an_id_like_others(spark, tmp_path):
+    _, _, (a, b, c, item) = _texts(4, 60, 6)
+    spark.createDataFrame([(7, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+
+    def left(stage, *rows):
+        docs = spark.createDataFrame([(i, t, len(t)) for i, t in rows], "doc_id long, text string, n_chars long")
+        return sorted(((r.doc_id, r.text) for r in stage(spark, docs, str(tmp_path)).collect()), key=str)
+
+    assert left(without_benchmark, (None, f"{a} {item}"), (None, b), (1, c)) == [(1, c), (None, b)]
+    assert left(one_of_each_group, (None, a), (1, a), (None, b), (None, f"{b} end")) in ([(1, a), (None, b)], [(1, a), (None, f"{b} end")])
+    assert left(without_repeats, (None, f"{a} {b}"), (1, a)) == [(1, a), (None, b)]
