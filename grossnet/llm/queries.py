@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grossnet.llm.centroid_clusters import cluster_vectors
 from grossnet.llm.decontamination import find_benchmark_items
 from grossnet.llm.fingerprints import fingerprint_versions
 from grossnet.llm.language_id import identify_languages, train_languages
@@ -16,6 +17,8 @@ from grossnet.llm.repeated_passages import remove_repeated_passages
 from grossnet.llm.token_counts import count_tokens
 from grossnet.llm.toxicity import score_toxicity, train_toxicity
 from grossnet.llm.url_rules import SiteRule, judge_urls
+from grossnet.llm.vector_codes import encode_vectors
+from grossnet.llm.vector_search import nearest_vectors
 
 SITE_RULES = (
     SiteRule("org/", "allow"),
@@ -102,3 +105,18 @@ def toxicity_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     model = train_toxicity(docs.where(~held_out), _table(spark, folder, "labels").where(~held_out))
     scored = score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def neighbours_of_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth vector."""
+    return nearest_vectors(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def clusters_of_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every vector."""
+    return cluster_vectors(_table(spark, folder, "embeddings"))
+
+
+def codes_of_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Short code of every vector, and the error it makes."""
+    return encode_vectors(_table(spark, folder, "embeddings"))
