@@ -38,7 +38,7 @@ SAMPLE = 4096
 SAMPLE_QUERIES = 200
 SHARES = (0.005, 0.01, 0.02, 0.05, 0.1, 0.15, 0.2, 0.3, 0.4, 0.5, 0.7, 1.0)
 # Most rows of a block, and queries that are ranked together.
-BLOCK_ROWS = 16_384
+BLOCK_ROWS = 8_192
 QUERY_ROWS = 256
 
 
@@ -73,12 +73,12 @@ def nearest_vectors(
     chosen = F.coalesce(queries, F.lit(False)).alias("chosen")
     rows = usable.where(F.size(vector_col) == dims).select(F.col(id_col).cast("long").alias("vec_id"), vector.cast("array<double>").alias("vector"), chosen)
     index, count = fit_index(rows, dims, neighbours, recall)
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = max(tasks, -(-count // BLOCK_ROWS))
+    blocks = max(1, -(-count // BLOCK_ROWS))
     indexed = rows.select(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block"), F.lit(False).alias("query"), "vec_id", "vector")
     asked = rows.where("chosen").select(F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), F.lit(True).alias("query"), "vec_id", "vector")
     # The rows of a block come before the queries, which then pass by in batches.
-    dealt = indexed.unionByName(asked).repartition(blocks, "block").sortWithinPartitions("block", "query", "vec_id", "vector")
+    # Ranges, unlike hashes, give nearly every block a task of its own.
+    dealt = indexed.unionByName(asked).repartitionByRange(2 * blocks, "block").sortWithinPartitions("block", "query", "vec_id", "vector")
     found = dealt.mapInArrow(partial(_search, index=index, neighbours=neighbours), "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= neighbours).select("query_id", "rank", "vec_id", "score")
