@@ -61,11 +61,11 @@ def encode_vectors(
         raise ValueError("entries must be 1 to 256, as an index has two hex digits")
     spark = vectors.sparkSession
     usable = vectors.where(finite(F.col(vector_col)))
-    dims = common_length(usable, vector_col)
+    dims = common_length(usable, vector_col) or parts
     if dims % parts:
         raise ValueError(f"vectors of {dims} components can't be cut into {parts} equal parts")
     kept = usable.where(F.size(vector_col) == dims).select(F.col(id_col).alias("vec_id"), F.col(label_col).alias("label"), F.col(vector_col).alias("vector"))
-    first = kept.orderBy(F.col("vec_id").asc_nulls_last(), "vector").limit(entries).select("vector").collect() if dims else []
+    first = kept.orderBy(F.col("vec_id").asc_nulls_last(), "vector").limit(entries).select("vector").collect()
     scaled = np.floor(np.array([row["vector"] for row in first], np.float64).reshape(-1, dims) * SCALE).astype(np.int64)
     books = list(scaled.reshape(-1, parts, dims // parts).transpose(1, 0, 2).copy())
     for _ in range(rounds if first else 0):

@@ -69,7 +69,7 @@ def nearest_vectors(
     """
     vector = F.col(vector_col)
     usable = vectors.where(F.col(id_col).isNotNull() & finite(vector) & F.exists(vector, lambda x: x != 0))
-    dims = common_length(usable, vector_col)
+    dims = common_length(usable, vector_col) or 1
     chosen = F.coalesce(queries, F.lit(False)).alias("chosen")
     rows = usable.where(F.size(vector_col) == dims).select(F.col(id_col).cast("long").alias("vec_id"), vector.cast("array<double>").alias("vector"), chosen)
     index, count = fit_index(rows, dims, neighbours, recall)
