@@ -455,13 +455,31 @@ def incremental_warehouse_refresh(spark, source_dir):
     Each run compares the order lines and the extract's accepted lines with
     what the store was built from, and rebuilds only the years that differ.
     """
+    return _refreshed_store(spark, source_dir).waterfall()
+
+
+def refresh_warehouse_tables(spark, source_dir):
+    """Refresh every stored warehouse table; returns each table's rows and total per year."""
+    return _refreshed_store(spark, source_dir).sizes()
+
+
+def _refreshed_store(spark, source_dir):
     from grossnet.plans.incremental import WarehouseStore
     from grossnet.sources.order_files import parse_order_files
 
     store = WarehouseStore(spark, os.path.join(output_root(spark, source_dir), "incremental"))
     accepted, _ = parse_order_files(read_table(spark, source_dir, "order_files"))
     store.refresh(read_table(spark, source_dir, "order_lines"), accepted)
-    return store.waterfall()
+    return store
+
+
+def load_all_changes(spark, source_dir):
+    """Load order files, the monthly feed and discount updates into one warehouse; returns its net sales."""
+    from grossnet.plans.loads import LoadedWarehouse
+
+    loaded = LoadedWarehouse(spark, os.path.join(output_root(spark, source_dir), "loaded"))
+    loaded.load(*[read_table(spark, source_dir, name) for name in ("order_lines", "order_files", "monthly_sales_feed", "discount_updates")])
+    return loaded.net_sales()
 
 
 # -- profiling --------------------------------------------------------------------------------------

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from grossnet.functions.keys import K6
 from grossnet.operators.ranking import previous_in_order
 from grossnet.plans.ingest import append_once, stored_table
+from grossnet.plans.versions import completed_numbers
 
 
 class GuardRejected(ValueError):
@@ -39,7 +40,8 @@ def price_rule() -> tuple[Column, str]:
     return F.col("gross_price") < 0, "negative_price"
 
 
-def discount_rule(lo: int = 0, hi: int = 100) -> tuple[Column, str]:
+def discount_rule(lo: int = 0, hi: int = 1) -> tuple[Column, str]:
+    """Rates are fractions, so 1 stands for 100 percent."""
     d = F.col("discount_pct")
     return (d < lo) | (d > hi), "discount_out_of_range"
 
@@ -74,7 +76,7 @@ def guard_quantities(batch: DataFrame, path: str, mode: str = "quarantine") -> D
     return write_guarded(label_rejects(batch, [quantity_rule()]), path, mode)
 
 
-def guard_discounts(batch: DataFrame, path: str, mode: str = "quarantine", lo: int = 0, hi: int = 100) -> DataFrame:
+def guard_discounts(batch: DataFrame, path: str, mode: str = "quarantine", lo: int = 0, hi: int = 1) -> DataFrame:
     """Deduction rows labelled by the discount range guard (bounds inclusive)."""
     return write_guarded(label_rejects(batch, [discount_rule(lo, hi)]), path, mode)
 
@@ -94,7 +96,7 @@ AUDIT_COLUMNS = [
 ]
 
 
-def discount_changes(base: DataFrame, updates: DataFrame, lo: int = 0, hi: int = 100) -> tuple[DataFrame, DataFrame, DataFrame]:
+def discount_changes(base: DataFrame, updates: DataFrame, lo: int = 0, hi: int = 1) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Apply rate updates to the base deduction rows in time order.
 
     Returns ``(audit, final, rejected)``: one audit row per applied update
@@ -141,17 +143,17 @@ def discount_changes(base: DataFrame, updates: DataFrame, lo: int = 0, hi: int =
     return audit, final, rejected
 
 
-def apply_discount_updates(
-    base: DataFrame, updates: DataFrame, root: str, snapshot: str = "2015-03-31"
-) -> tuple[DataFrame, dict]:
+def apply_discount_updates(base: DataFrame, updates: DataFrame, root: str) -> tuple[DataFrame, dict]:
     """Merge rate updates, write the new deduction snapshot, append audit and rejects once.
 
-    The updated deduction table is written as a new snapshot folder, never
-    over the table being read.  Audit rows and rejected updates are keyed by
+    The updated deduction table is written as a new snapshot folder, numbered
+    after the last one, so earlier rates stay available.  Audit rows and rejected updates are keyed by
     ``update_id``; rerunning the same updates appends nothing.
     """
     audit, final, rejected = discount_changes(base, updates)
-    snap_path = os.path.join(root, "pre_invoice_deduction_snapshots", f"snapshot={snapshot}")
+    snapshots = os.path.join(root, "pre_invoice_deduction_snapshots")
+    number = max(completed_numbers(base.sparkSession, snapshots), default=0) + 1
+    snap_path = os.path.join(snapshots, f"snapshot={number}")
     final.write.mode("overwrite").parquet(snap_path)
     audit_path = os.path.join(root, "discount_audit")
     stats = append_once(audit, audit_path, "discount_audit", keys=["update_id"])

@@ -1,58 +1,34 @@
-"""Incremental warehouse refresh for new, changed, removed and late order lines.
-
-What a line can change:
-
-* its calendar year's grain rows, and through the sales tiers every row of
-  that year (tiers rank a whole year);
-* if it falls in the base year, the projected rows of the next year;
-* the customer and product names (largest value per code), which appear on
-  rows of every year.
-
-The store keeps the order lines and the monthly tables by calendar year.  A
-refresh compares a row count and a sum of row hashes per order year with those
-that the store was built from, and rebuilds only the years that differ.  It
-writes them to a folder of its own and, last of all, a manifest that says which
-folder holds each year.  Readers follow the newest complete manifest, so a
-refresh that stops half-way changes nothing, and the next one starts it anew.
-The result equals a full build over the same lines.
+"""A stored warehouse that is refreshed when order lines are added, changed, removed or late.
+
+Everything a line decides is kept by year, so a refresh rebuilds only the years
+that it affects.  A line of year Y changes
+
+* the monthly sales, the tiers and with them all rates and net sales of Y;
+* the projected rows of the year after the base year, if Y is the base year;
+* the forecasts of its series in Y and later, as they look back twelve rows;
+* totals per place and fiscal year, which overlap Y and the year after;
+* the names of customers and products (the largest value per code).
+
+The refresh compares a row count and a sum of row hashes per order year with
+those that the store was built from.  It reads order lines of differing years
+only; all else starts from the stored monthly sums.  The result equals a full
+build over the same lines.  All tables change at once, see ``versions``.
 """
 
 from __future__ import annotations
 
-import os
-from collections import namedtuple
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grossnet.config import DEFAULT_CONFIG, WarehouseConfig
-from grossnet.operators import dimensions
+from grossnet.functions.keys import K6
+from grossnet.operators import dimensions, facts, series, tiers, waterfall
+from grossnet.plans.versions import VersionedTables, digests
 from grossnet.plans.warehouse import Warehouse
 from grossnet.sources.tables import ORDER_LINE_COLUMNS, ORDER_LINES_SCHEMA
 
-ROW_COLUMNS = [
-    "sales_month",
-    "product_code",
-    "customer_code",
-    "market",
-    "region",
-    "sub_zone",
-    "fiscal_year",
-    "sold_quantity",
-    "gross_price",
-    "gross_price_total",
-    "discount_pct",
-    "net_invoice_sales",
-    "post_invoice_discount_pct",
-    "net_sales",
-]
 OUTPUT_COLUMNS = [
-    "sales_month",
-    "product_code",
-    "customer_code",
-    "market",
-    "region",
-    "sub_zone",
+    *K6,
     "fiscal_year",
     "sold_quantity",
     "gross_price",
@@ -60,34 +36,45 @@ OUTPUT_COLUMNS = [
     "net_invoice_sales",
     "net_sales",
 ]
-
-
-_Entry = namedtuple("_Entry", "kind year rows digest refresh")
-
-# Tables that a calendar year's lines decide, with the projected year's.
-YEARLY_TABLES = (
-    "fact_sales_monthly",
+PRICE_AND_RATE_TABLES = (
     "gross_price",
     "pre_invoice_deduction",
     "post_invoice_deductions",
     "manufacturing_cost",
     "freight_cost",
 )
-MANIFEST = "kind string, year int, rows bigint, digest decimal(38,0), refresh int"
+FORECAST_TABLES = ("demand_forecast", "actual_vs_forecast")
+# What the size report adds up in each table, and the column that tells a row's year.
+REPORTED = {
+    "fact_sales_monthly": "sold_quantity",
+    "demand_forecast": "forecast_quantity",
+    "actual_vs_forecast": "forecast_quantity",
+    "gross_price": "gross_price",
+    "pre_invoice_deduction": "discount_pct",
+    "post_invoice_deductions": "post_discount_pct",
+    "manufacturing_cost": "manufacturing_pct",
+    "freight_cost": "freight_pct",
+    "net_sales_waterfall": "net_sales",
+    "market_sales": "sales_amount",
+    "sales_tiers": "tier",
+    "operational_expense": "total_net_sales",
+}
+YEAR_COLUMNS = {"sales_tiers": "year", "operational_expense": "fiscal_year"}
+DIMENSIONS = ("dim_customer", "dim_product", "dim_market")
 
 
 def _stored_lines(lines: DataFrame) -> DataFrame:
-    """Order lines in store layout: the loaded columns, their source key and order year."""
+    """Order lines in store layout: the loaded columns and their source key."""
     cols = [F.col(c).cast(ORDER_LINES_SCHEMA[c].dataType).alias(c) for c in ORDER_LINE_COLUMNS]
     source = [
         (F.col(c) if c in lines.columns else F.lit(None)).cast(kind).alias(c)
         for c, kind in (("file_name", "string"), ("line_no", "bigint"))
     ]
-    return lines.select(*cols, *source, F.year("order_date").alias("order_year"))
+    return lines.select(*cols, *source)
 
 
 class WarehouseStore:
-    """Order lines, monthly tables and dimensions kept under one folder."""
+    """Order lines and all warehouse tables, kept under one folder."""
 
     def __init__(self, spark: SparkSession, root: str, config: WarehouseConfig = DEFAULT_CONFIG):
         self.spark = spark
@@ -98,109 +85,120 @@ class WarehouseStore:
     def refresh(self, orders: DataFrame, extracts: DataFrame | None = None) -> dict:
         """Make the store equal a full build over ``orders`` and the lines of ``extracts``.
 
-        Returns the order years whose lines differed and the years rebuilt; a
-        rerun over the same lines changes nothing.
+        Returns the order years whose lines differed and the years whose net
+        sales were rebuilt; a rerun over the same lines changes nothing.
         """
+        tables = self.tables()
+        done = self.refresh_lines(tables, orders, extracts)
+        if done["years_changed"]:
+            tables.commit()
+        return done
+
+    def refresh_lines(self, tables: VersionedTables, orders: DataFrame, extracts: DataFrame | None = None) -> dict:
+        """The work of ``refresh``, left for the caller to commit."""
         wanted = _stored_lines(orders)
         if extracts is not None:
             wanted = wanted.unionByName(_stored_lines(extracts))
-        found = self._digests(wanted)
-        old = self._manifest()
-        known = {r.year: (r.rows, r.digest) for r in old if r.kind == "lines"}
-        changed = {y for y in found.keys() | known.keys() if found.get(y) != known.get(y)}
+        order_year = F.year("order_date")
+        found, known = digests(wanted, order_year), tables.made_from("order_lines")
+        changed = {year for year in found.keys() | known.keys() if found.get(year) != known.get(year)}
         if not changed:
             return {"years_changed": [], "years_rewritten": []}
-        number = max((r.refresh for r in old), default=0) + 1
+        dated = changed - {None}
+        tables.write("order_lines", wanted, changed, order_year, made_from=found)
+        lines = tables.read("order_lines", changed) if "order_lines" in tables else wanted
+        sales_year = F.year("sales_month")
+        tables.write("monthly_base", facts.monthly_base(lines, self.config), changed, sales_year)
+        tables.write("fact_sales_monthly", facts.fact_sales_monthly(tables.read("monthly_base", changed), self.config), changed, sales_year)
+        regrouped = self._refresh_dimensions(tables, lines, changed)
+        if dated:
+            grain = series.series_grain(tables.read("monthly_base", dated))
+            tables.write("sales_tiers", tiers.sales_tiers(grain, self.config).drop(series.SERIES), dated, F.col("year"))
+        rated = self._refresh_series(tables, lines, changed, dated)
+        self._refresh_totals(tables, rated, regrouped)
+        return {"years_changed": sorted(changed, key=str), "years_rewritten": sorted(rated)}
+
+    def _refresh_dimensions(self, tables: VersionedTables, lines: DataFrame, changed: set) -> bool:
+        """Rebuild the dimensions; returns whether a known code moved to another segment or category.
+
+        The largest names are kept per year, so names of other years are not
+        searched for again in their order lines.
+        """
+        year = F.year("order_date").alias("order_year")
+        regrouped = False
+        for build, code, kept, key, group in (
+            (dimensions.dim_customer, "customer_id", ["customer_name", "segment"], "customer_code", "segment"),
+            (dimensions.dim_product, "product_id", ["product_name", "category", "sub_category"], "product_code", "product_category"),
+        ):
+            name = build.__name__
+            largest = lines.groupBy(year, code).agg(*[F.max(c).alias(c) for c in kept])
+            tables.write(f"{name}_by_year", largest, changed, F.col("order_year"))
+            old = tables.read(name) if name in tables else None
+            tables.write(name, build(tables.read(f"{name}_by_year")))
+            if old is not None:
+                before = old.select(key, F.col(group).alias("before"))
+                regrouped |= not tables.read(name).join(before, key).where(~F.col(group).eqNullSafe(F.col("before"))).isEmpty()
+        tables.write("dim_market", dimensions.dim_market(tables.read("fact_sales_monthly")))
+        return regrouped
+
+    def _refresh_series(self, tables: VersionedTables, lines: DataFrame, changed: set, dated: set) -> set:
+        """Rebuild prices, rates, forecasts and net sales; returns the years whose rates changed."""
         base = self.config.base_year
-        affected = {y for y in changed if y is not None}
-        if base in affected:
-            affected.add(base + 1)
-        sources = affected | ({base} if base + 1 in affected else set())
-        # Years that did not change keep the folder they are in.
-        manifest = [tuple(r) for r in old if r.year not in (changed if r.kind == "lines" else affected)]
-        manifest = [r for r in manifest if r[0] != "dimensions"]
-        manifest += [("lines", y, *found[y], number) for y in changed if y in found]
-        manifest += [("tables", y, None, None, number) for y in affected]
-        manifest += [("dimensions", None, None, None, number)]
-        differs = F.col("order_year").isin(*affected) | (F.lit(None in changed) & F.col("order_year").isNull())
-        self._write(wanted.where(differs), "order_lines", number, "order_year")
-        rows = [_Entry(*r) for r in manifest]
-        lines = self._read("order_lines", "lines", "order_year", rows)
-        self._write(dimensions.dim_customer(lines), "dim_customer", number)
-        self._write(dimensions.dim_product(lines), "dim_product", number)
-        if affected:
-            wh = Warehouse(lines.where(F.col("order_year").isin(*sources)), self.config)
-            for name, table in (("waterfall_rows", wh.waterfall_rows.select(*ROW_COLUMNS)), *((t, wh.table(t)) for t in YEARLY_TABLES)):
-                dated = table.withColumn("sales_year", F.year("sales_month"))
-                self._write(dated.where(F.col("sales_year").isin(*affected)), name, number, "sales_year")
-        self._write_manifest(manifest)
-        return {"years_changed": sorted(changed, key=str), "years_rewritten": sorted(affected)}
-
-    @staticmethod
-    def _digests(lines: DataFrame) -> dict:
-        """Row count and sum of row hashes per order year; a few entries."""
-        digest = F.sum(F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("\0")) for c in lines.columns]).cast("decimal(38,0)"))
-        years = lines.groupBy("order_year").agg(F.count("*").alias("rows"), digest.alias("digest")).collect()
-        return {r["order_year"]: (r["rows"], r["digest"]) for r in years}
-
-    # -- files -------------------------------------------------------------------
-    def _write(self, frame: DataFrame, table: str, number: int, year: str | None = None) -> None:
-        """Write one refresh's part of a table, over what an interrupted refresh left there."""
-        writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        if year:
-            writer = writer.partitionBy(year)
-        writer.parquet(os.path.join(self.root, table, f"refresh={number}"))
-
-    def _read(self, table: str, kind: str, year: str, manifest: list) -> DataFrame:
-        """The years of ``table``, each from the refresh that wrote it last."""
-        held: dict[int, list] = {}
-        for entry in manifest:
-            if entry.kind == kind:
-                held.setdefault(entry.refresh, []).append(entry.year)
-        parts = None
-        for number, years in sorted(held.items()):
-            part = self.spark.read.option("basePath", os.path.join(self.root, table)).parquet(os.path.join(self.root, table, f"refresh={number}"))
-            wanted = F.col(year).isin(*[y for y in years if y is not None]) if any(y is not None for y in years) else F.lit(False)
-            part = part.where(wanted | F.col(year).isNull() if None in years else wanted).drop("refresh")
-            parts = part if parts is None else parts.unionByName(part)
-        if parts is None:
-            raise FileNotFoundError(f"{self.root} holds no {table}")
-        return parts
-
-    def _manifest_versions(self) -> list[int]:
-        jvm = self.spark.sparkContext._jvm
-        folder = jvm.org.apache.hadoop.fs.Path(os.path.join(self.root, "manifest"))
-        fs = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        names = [status.getPath() for status in fs.listStatus(folder)] if fs.exists(folder) else []
-        done = [p.getName() for p in names if fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))]
-        return sorted(int(name.split("=", 1)[1]) for name in done)
-
-    def _manifest(self) -> list:
-        versions = self._manifest_versions()
-        if not versions:
-            return []
-        return self.spark.read.schema(MANIFEST).parquet(os.path.join(self.root, "manifest", f"version={versions[-1]}")).collect()
-
-    def _write_manifest(self, manifest: list[tuple]) -> None:
-        number = max(self._manifest_versions(), default=0) + 1
-        frame = self.spark.createDataFrame(manifest, MANIFEST).coalesce(1)
-        frame.write.mode("overwrite").parquet(os.path.join(self.root, "manifest", f"version={number}"))
+        rated = dated | ({base + 1} if base in dated else set())
+        known = {year for year in tables.made_from("order_lines") if year is not None}
+        forecast = {year for year in known | rated | {base + 1} if dated and year >= min(dated)}
+        needed = rated | forecast
+        if base + 1 in needed:  # projected rows come from those of the base year
+            needed |= {base}
+        tier_map = None
+        if "sales_tiers" in tables:
+            tier_map = series.tiers_by_series(tables.read("sales_tiers").withColumn(series.SERIES, series.series_key()))
+        frame = series.series_pass(series.series_grain(tables.read("monthly_base")), tier_map, self.config)
+        # All tables below are projections of this pass, so it is stored once.
+        tables.write("series_pass", frame, needed, F.col("year"))
+        wh = Warehouse(lines, self.config)
+        wh.__dict__["series_frame"] = tables.read("series_pass", needed)
+        wh.__dict__["fact_sales_monthly"] = tables.read("fact_sales_monthly", changed)
+        sales_year = F.year("sales_month")
+        tables.write("waterfall_rows", wh.waterfall_rows, rated, sales_year)
+        for name in PRICE_AND_RATE_TABLES:
+            tables.write(name, wh.table(name), rated, sales_year)
+        for name in FORECAST_TABLES:
+            tables.write(name, wh.table(name), forecast | (changed & {None}), sales_year)
+        return rated
+
+    def _refresh_totals(self, tables: VersionedTables, rated: set, regrouped: bool) -> None:
+        """Rebuild the tables with totals per place and fiscal year."""
+        fiscal = rated | {year + 1 for year in rated}
+        if regrouped:
+            fiscal |= tables.made_from("market_sales").keys()
+        rows = tables.read("waterfall_rows", fiscal | {year - 1 for year in fiscal})
+        detail = waterfall.net_sales_waterfall(rows, tables.read("dim_customer"), tables.read("dim_product"), detail=True)
+        tables.write("market_sales", waterfall.market_sales(detail), fiscal, F.col("fiscal_year"))
+        tables.write("operational_expense", waterfall.operational_expense(rows, self.config), fiscal, F.col("fiscal_year"))
 
     # -- reading -----------------------------------------------------------------
-    def table(self, name: str) -> DataFrame:
-        """A stored table of ``YEARLY_TABLES``, or ``waterfall_rows``."""
-        return self._read(name, "tables", "sales_year", self._manifest()).drop("sales_year")
+    def tables(self) -> VersionedTables:
+        """The stored tables as last committed."""
+        return VersionedTables(self.spark, self.root)
 
-    def dimension(self, name: str) -> DataFrame:
-        """``dim_customer`` or ``dim_product``."""
-        number = next(r.refresh for r in self._manifest() if r.kind == "dimensions")
-        return self.spark.read.parquet(os.path.join(self.root, name, f"refresh={number}"))
+    def table(self, name: str) -> DataFrame:
+        """A stored table; ``net_sales_waterfall`` without the names of customers and products."""
+        return self.tables().read("waterfall_rows" if name == "net_sales_waterfall" else name)
 
     def waterfall(self) -> DataFrame:
-        """The stored waterfall rows whose codes are in both dimensions."""
-        return (
-            self.table("waterfall_rows")
-            .join(self.dimension("dim_customer").select("customer_code"), "customer_code", "left_semi")
-            .join(self.dimension("dim_product").select("product_code"), "product_code", "left_semi")
-            .select(*OUTPUT_COLUMNS)
-        )
+        """The stored net-sales rows."""
+        return self.table("waterfall_rows").select(*OUTPUT_COLUMNS)
+
+    def sizes(self) -> DataFrame:
+        """Rows and total of every table per calendar year, and the rows of every dimension."""
+        out = None
+        for name, total in {**REPORTED, **dict.fromkeys(DIMENSIONS)}.items():
+            table = self.table(name)
+            year = F.col(YEAR_COLUMNS[name]) if name in YEAR_COLUMNS else F.year("sales_month") if total else F.lit(None)
+            summed = F.sum(total) if total else F.lit(None)
+            grouped = table.groupBy(year.cast("int").alias("year")) if total else table
+            counted = grouped.agg(F.count(F.lit(1)).alias("total_rows"), summed.cast("decimal(38,4)").alias("total"))
+            row = counted.select(F.lit(name).alias("table_name"), "year" if total else F.lit(None).cast("int").alias("year"), "total_rows", "total")
+            out = row if out is None else out.unionByName(row)
+        return out

@@ -30,7 +30,7 @@ OUTPUT_DIR_CONF = "grossnet.output.dir"
 # Version of the layout of persisted job state (stores, logs, stream
 # checkpoints).  A change that makes older state unreadable or wrong bumps
 # it, so new runs start from a fresh folder instead of reusing that state.
-OUTPUT_LAYOUT = "layout-2"
+OUTPUT_LAYOUT = "layout-3"
 
 
 def local_session(
