@@ -1,5 +1,6 @@
 """Streams, audits, refreshes and retention, each against a brute-force replay."""
 
+import contextlib
 import datetime as dt
 import os
 import time
@@ -13,9 +14,11 @@ from pyspark.sql import functions as F
 from builders import line, order_lines
 from compare import diff_rows, normalized
 from grossnet import Warehouse
-from grossnet.plans import guards, jobs
-from grossnet.plans.incremental import OUTPUT_COLUMNS, YEARLY_TABLES, WarehouseStore
+from grossnet.plans import guards, jobs, reports
+from grossnet.plans.incremental import FORECAST_TABLES, OUTPUT_COLUMNS, PRICE_AND_RATE_TABLES, REPORTED, WarehouseStore
 from grossnet.plans.ingest import stored_table
+from grossnet.plans.loads import LoadedWarehouse
+from grossnet.plans.versions import VersionedTables
 from grossnet.sources.tables import MONTHLY_SALES_FEED_SCHEMA, ORDER_LINE_COLUMNS, SESSION_LOGS_SCHEMA
 from grossnet.streaming.sales_stream import run_guarded_sales_stream
 
@@ -131,12 +134,13 @@ def test_discount_audit_chain(spark, tmp_path):
     )
     audit, stats = guards.apply_discount_updates(base, updates, str(tmp_path))
     got = sorted((r.update_id, r.old_discount, r.new_discount) for r in audit.collect())
-    assert got == [(1, D("0.0500"), D("0.0600")), (5, D("0.0700"), D("0.0800")), (9, D("0.0650"), D("1.0100"))]
-    assert stats["rejected"]["rows_written"] == 2
+    assert got == [(1, D("0.0500"), D("0.0600")), (5, D("0.0700"), D("0.0800"))]
+    assert stats["rejected"]["rows_written"] == 3
     snapshot = {r.sales_month: r.discount_pct for r in spark.read.parquet(stats["snapshot"]).collect()}
-    assert snapshot[dt.date(2013, 1, 1)] == D("0.0800") and snapshot[dt.date(2013, 2, 1)] == D("1.0100")
+    assert snapshot[dt.date(2013, 1, 1)] == D("0.0800") and snapshot[dt.date(2013, 2, 1)] == D("0.0650")
+    first = stats["snapshot"]
     again, stats = guards.apply_discount_updates(base, updates, str(tmp_path))
-    assert stats["audit"]["rows_written"] == 0 and again.count() == 3
+    assert stats["audit"]["rows_written"] == 0 and again.count() == 2 and stats["snapshot"] != first
 
 
 def test_incremental_refresh_equals_full_rebuild(spark, tmp_path):
@@ -160,7 +164,7 @@ def test_incremental_refresh_equals_full_rebuild(spark, tmp_path):
     expected = normalized(full.net_sales_waterfall.select(*OUTPUT_COLUMNS).collect())
     got = normalized(store.waterfall().collect())
     assert not diff_rows(got, expected), diff_rows(got, expected)
-    for name in YEARLY_TABLES:
+    for name in (*PRICE_AND_RATE_TABLES, *FORECAST_TABLES, "fact_sales_monthly", "sales_tiers", "market_sales", "operational_expense", "dim_customer", "dim_product", "dim_market"):
         want = full.table(name)
         assert not diff_rows(normalized(store.table(name).select(*want.columns).collect()), normalized(want.collect())), name
     assert store.refresh(old_df, new_df)["years_rewritten"] == []
@@ -177,26 +181,111 @@ def test_interrupted_refresh_is_done_again(spark, tmp_path, monkeypatch):
     store.refresh(old)
     before = normalized(store.waterfall().collect())
     expected = normalized(Warehouse(new).net_sales_waterfall.select(*OUTPUT_COLUMNS).collect())
-    write = WarehouseStore._write
-    for stop_after in (1, 3, 4, 3 + 1 + len(YEARLY_TABLES)):
-        done = []
-
-        def failing(self, frame, table, number, year=None, done=done, stop_after=stop_after):
-            if len(done) == stop_after:
-                raise RuntimeError("stopped")
-            write(self, frame, table, number, year)
-            done.append(table)
-
-        with monkeypatch.context() as patched:
-            patched.setattr(WarehouseStore, "_write", failing)
-            patched.setattr(WarehouseStore, "_write_manifest", lambda self, manifest: (_ for _ in ()).throw(RuntimeError("stopped")))
-            with pytest.raises(RuntimeError, match="stopped"):
-                store.refresh(new)
+    for stop_after in (1, 9, 99):
+        with stopping_after(monkeypatch, stop_after), pytest.raises(RuntimeError, match="stopped"):
+            store.refresh(new)
         assert normalized(store.waterfall().collect()) == before
     assert store.refresh(new)["years_rewritten"] == [2013]
     assert not diff_rows(normalized(store.waterfall().collect()), expected)
 
 
+def test_refreshes_in_any_order_give_the_same_tables(spark, tmp_path):
+    lines = [line(f"{y}-{m:02d}-10", c, "P", 100 * y % 97 + m, 1 + m % 3) for y in (2012, 2013, 2014, 2015) for m in (1, 2, 11) for c in ("A", "B")]
+    # A year that takes no part in net sales, a line without a date, and a
+    # customer whose segment changes the market totals of all years.
+    late = [line("2017-05-01", "A", "P", 5, 1), line("2012-03-01", "B", "P", 7, 1, segment="Home Office"), {**line("2012-03-01", "B", None, 7, 1), "order_date": None}]
+    everything = lines + late
+    expected = Warehouse(order_lines(spark, everything).checkpoint())
+    steps = ([lines, everything], [late[:1], everything[::-1]])
+    for number, loads in enumerate(steps):
+        store = WarehouseStore(spark, str(tmp_path / str(number)))
+        for rows in loads:
+            # Numbered by content, so that a line is the same in every load.
+            store.refresh(order_lines(spark, [{**row, "row_id": everything.index(row), "order_id": "O"} for row in rows]))
+        for name in (*REPORTED, "dim_customer", "dim_product", "dim_market"):
+            got = store.table(name)
+            want = expected.table(name).select(*[c for c in expected.table(name).columns if c in got.columns])
+            assert not diff_rows(normalized(got.select(*want.columns).collect()), normalized(want.collect())), (number, name)
+    assert store.sizes().where("table_name = 'fact_sales_monthly' AND year IS NULL").first().total_rows == 1
+
+
+@contextlib.contextmanager
+def stopping_after(monkeypatch, writes):
+    """Let a change of the store stop after so many writes, its commit at the latest."""
+    save, done = VersionedTables._save, []
+
+    def failing(self, table, *rest):
+        if len(done) == writes:
+            raise RuntimeError("stopped")
+        save(self, table, *rest)
+        done.append(table)
+
+    def stopped(self):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(VersionedTables, "_save", failing)
+        patched.setattr(VersionedTables, "commit", stopped)
+        yield
+
+
+def _sources(spark):
+    """Order lines, one extract file, a feed and rate updates that touch each other."""
+    orders = order_lines(spark, [line(f"{y}-{m:02d}-10", c, "P", 100 + m, 2) for y in (2013, 2014) for m in (1, 2, 6) for c in ("A", "B", "C")])
+    names = [c for c in ORDER_LINE_COLUMNS if c != "extracted_at"]
+    record = dict.fromkeys(names, "") | {"row_id": "900", "order_date": "2015-01-05", "customer_id": "A", "product_id": "P", "market": "M", "region": "R", "country": "Z", "sales": "50", "quantity": "1", "discount": "0"}
+    texts = [",".join(names), ",".join(record[c] for c in names), "too,short"]
+    files = spark.createDataFrame([("f.csv", i + 1, text) for i, text in enumerate(texts)], "file_name string, line_no bigint, line string")
+    months = [(1, 1, "A", 5), (2, 1, "B", 6), (3, 2, "B", -1), (4, 6, "B", 7), (5, 2, "C", None)]
+    feed = spark.createDataFrame([_feed_row(i, 1, i, month, "P", customer, quantity) for i, month, customer, quantity in months], MONTHLY_SALES_FEED_SCHEMA)
+    changes = [(1, "A", D("0.2000")), (2, "B", None), (3, "C", D("1.0100")), (4, "Nobody", D("0.1000"))]
+    updates = spark.createDataFrame(
+        [(i, dt.datetime(2015, 1, i), dt.date(2013, 1, 1), "P", customer, "M", "R", "Z", rate, "tester") for i, customer, rate in changes],
+        "update_id bigint, updated_at timestamp, sales_month date, product_code string, customer_code string, market string, region string, sub_zone string, discount_pct decimal(9,4), changed_by string",
+    )
+    return orders, files, feed, updates
+
+
+def test_all_loads_reach_the_reports(spark, tmp_path, monkeypatch):
+    sources = _sources(spark)
+    loaded = LoadedWarehouse(spark, str(tmp_path / "store"))
+    nothing = [frame.limit(0) for frame in sources[1:]]
+    assert loaded.load(sources[0], *nothing)
+    before = normalized(loaded.net_sales().collect())
+    assert len(before) == 18
+    # Stops among the warehouse tables, between the three loads and before the commit.
+    for stop_after in (1, 20, 22, 23, 25, 99):
+        with stopping_after(monkeypatch, stop_after), pytest.raises(RuntimeError, match="stopped"):
+            loaded.load(*sources)
+    assert normalized(loaded.net_sales().collect()) == before
+    assert loaded.load(*sources) == ["order lines", "quarantined_lines", "feed_log", "rejected_updates"]
+    found = {(r.sales_month, r.customer_code): r for r in loaded.net_sales().collect()}
+    january = dt.date(2015, 1, 1)
+    # The extract's own line keeps A's feed row out; B's and C's are priced by the projection.
+    assert len(found) == 21 and found[january, "A"].sold_quantity == 1 and found[january, "B"].sold_quantity == 6
+    assert found[january, "B"].net_sales > 0 and found[dt.date(2015, 2, 1), "C"].net_sales is None
+    changed = found[dt.date(2013, 1, 1), "A"]
+    assert changed.discount_pct == D("0.2000") and changed.net_invoice_sales == (changed.gross_price_total * D("0.8")).quantize(D("0.01"))
+    unknown = found[dt.date(2013, 1, 1), "B"]
+    assert unknown.discount_pct is None and unknown.net_sales is None and unknown.gross_price_total > 0
+    assert found[dt.date(2013, 1, 1), "C"].discount_pct in (D("0.0500"), D("0.0650"), D("0.0800"))
+    tables = loaded.store.tables()
+    reasons = {r.feed_row_id: r.reject_reason for r in tables.read("feed_log").collect()}
+    assert reasons == {1: "duplicate_key", 2: None, 3: "negative_quantity", 4: None, 5: None}
+    assert [r.update_id for r in tables.read("rejected_updates").collect()] == [3]
+    assert tables.read("quarantined_lines").count() == 1
+    assert [r.update_id for r in tables.read("discount_audit").collect()] == [1]
+    version = tables.version
+    assert loaded.load(*sources) == [] and loaded.store.tables().version == version
+    # Reports read the loaded tables.
+    by_market = reports.market_net_sales(loaded.warehouse()).collect()
+    assert sum(r[-1] for r in by_market) == sum(r.net_sales or 0 for r in found.values())
+    # New updates add their own audit rows only.
+    later = sources[3].withColumn("update_id", F.col("update_id") + 10).withColumn("updated_at", F.expr("updated_at + INTERVAL 1 MONTH")).withColumn("discount_pct", F.lit("0.3").cast("decimal(9,4)"))
+    assert loaded.load(*sources[:3], sources[3].unionByName(later)) == ["rejected_updates"]
+    assert sorted(r.update_id for r in loaded.store.tables().read("discount_audit").collect()) == [1, 11, 13]
+
+
 def test_feed_stored_as_one_file(spark, tmp_path):
     fact = spark.createDataFrame([], "sales_month date, product_code string, customer_code string, market string, region string, sub_zone string")
     rows = [_feed_row(i, 1, i, 1, f"P{i}", "C", 5) for i in range(1, 4)]
