@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
+from grossnet.sources.csv_files import read_orders_csv
 from grossnet.sources.order_files import parse_order_files
 from grossnet.sources.tables import ORDER_LINE_COLUMNS
 
@@ -101,3 +102,18 @@ def load_orders(lines: DataFrame, target: str) -> dict:
     cols = [c for c in ORDER_LINE_COLUMNS if c in lines.columns]
     lines.select(*cols).observe(obs, F.count(F.lit(1)).alias("rows_written")).write.mode("append").parquet(target)
     return dict(obs.get)
+
+
+def load_csv_folder(spark: SparkSession, folder: str, root: str) -> dict:
+    """Load the CSV extract files of ``folder`` into tables under ``root``, replacing what they held.
+
+    Returns the number of records read and quarantined, and where both are.
+    """
+    accepted, quarantined = read_orders_csv(spark, folder)
+    counts = {}
+    for name, frame in (("csv_order_lines", accepted), ("csv_quarantine", quarantined)):
+        written = Observation(name)
+        path = os.path.join(root, name)
+        frame.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+        counts |= {f"{name}_rows": written.get["rows"], f"{name}_path": path}
+    return {"rows_read": counts["csv_order_lines_rows"] + counts["csv_quarantine_rows"], **counts}

@@ -49,7 +49,8 @@ TEXT_COLUMNS = [
 DECIMAL_COLUMNS = {"sales": "decimal(18,4)", "discount": "decimal(7,4)", "profit": "decimal(18,4)", "shipping_cost": "decimal(18,4)"}
 CHECKED_NUMBERS = ("sales", "quantity", "discount")
 
-_CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+# With multiLine, line breaks inside a quoted field stay as they are.
+_CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE", "multiLine": "true"}
 # Possessive, so that a long quoted field needs no deep recursion.
 _QUOTED = r'"(?:[^"]++|"")*+"'
 
@@ -80,7 +81,7 @@ def split_lines(files: DataFrame) -> DataFrame:
         "line_no",
         "line",
         "width",
-        *[F.col("_f")[f"c{i}"].alias(f"f_{name}") for i, name in enumerate(ORDER_LINE_COLUMNS)],
+        *[F.nullif(F.col("_f")[f"c{i}"], F.lit("")).alias(f"f_{name}") for i, name in enumerate(ORDER_LINE_COLUMNS)],
     )
 
 

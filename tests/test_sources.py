@@ -1,6 +1,9 @@
 """Reading extract CSV files, loading lines and querying the warehouse through SQL."""
 
+import csv
 import datetime as dt
+import io
+import random
 from decimal import Decimal as D
 
 from builders import line, order_lines
@@ -8,7 +11,7 @@ from pyspark.sql import functions as F
 
 from grossnet.sources.order_files import field_count
 from grossnet import Warehouse
-from grossnet.plans.ingest import load_orders
+from grossnet.plans.ingest import load_csv_folder, load_orders
 from grossnet.sources.csv_files import header_mapping, read_orders_csv
 from grossnet.sources.tables import ORDER_LINE_COLUMNS
 
@@ -43,6 +46,37 @@ def test_read_orders_csv(spark, tmp_path):
     assert malformed.count() == 1
 
 
+def test_csv_records_span_lines_and_blocks(spark, tmp_path):
+    rng = random.Random(7)
+    header = CSV_TEXT.splitlines()[0]
+    # Made-up names with every character that needs quotes, and a long one.
+    names = ['a,b', 'two\nlines', '"', 'x\r\ny"\n\n"z', '\n', "plain", "", "line\n" * 300]
+    wanted = {}
+    for number, end in enumerate(["\n", "\r\n"]):
+        records = []
+        for i in range(60):
+            record = [""] * 23
+            record[0], record[2], record[3], record[17] = str(i), "3/25/2014" if number else "25-03-2014", "TBD", rng.choice(names)
+            records.append(record if i % 9 else record[:11])
+            if i % 9:
+                wanted[f"{number}.csv", i] = record[17] or None
+        out = io.StringIO()
+        csv.writer(out, lineterminator=end).writerows(records)
+        text = header + end + out.getvalue() + (end + "".join(end) if number else "")
+        (tmp_path / f"{number}.csv").write_bytes((text if number else text.removesuffix(end)).encode())
+    for block in ("40b", "1000b", "128m"):  # many blocks begin inside a quoted field
+        spark.conf.set("spark.sql.files.maxPartitionBytes", block)
+        try:
+            counts = load_csv_folder(spark, str(tmp_path / "*.csv"), str(tmp_path / f"out{block}"))
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        rows = spark.read.parquet(counts["csv_order_lines_path"]).collect()
+        assert {(r.file_name, r.row_id): r.product_name for r in rows} == wanted and len(rows) == len(wanted)
+        assert all(r.order_date == dt.date(2014, 3, 25) and r.ship_date is None for r in rows)
+        assert counts["rows_read"] == 120 and counts["csv_quarantine_rows"] == 14
+        assert {r.width for r in spark.read.parquet(counts["csv_quarantine_path"]).collect()} == {11}
+
+
 def test_load_orders_counts_rows(spark, tmp_path):
     lines = order_lines(spark, [line("2014-01-01", "C", "P", 1, 1), line("2014-01-02", "C", "P", 2, 2)])
     assert load_orders(lines, str(tmp_path / "orders"))["rows_written"] == 2
