@@ -31,13 +31,28 @@ def with_next_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     ids = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(_LAST)).alias("place"))
     parts = PARTS_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     steps = F.array(*[F.lit(k / parts) for k in range(1, parts)])
-    found = ids.agg(F.min("place").alias("low"), F.percentile_approx("place", steps, F.lit(10 * parts)).alias("cuts")).first()
-    opens = np.unique(np.array([found["low"] or 0, *(found["cuts"] or [])], dtype=np.int64))
+    cuts = ids.agg(F.percentile_approx("place", steps, F.lit(10 * parts)).alias("cuts")).first()["cuts"]
+    # The cuts are approximate, and of large ids not even ids; each range opens
+    # with the smallest id that lies in it.
+    firsts = ids.mapInArrow(partial(_firsts, cuts=np.unique(np.array(cuts or [], dtype=np.int64))), "part int, place long")
+    opens = np.array(sorted(row["place"] for row in firsts.groupBy("part").agg(F.min("place").alias("place")).collect()) or [0], dtype=np.int64)
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
     dealt = texts.mapInArrow(partial(_deal, opens=opens), _PACKED).repartition("part").sortWithinPartitions("part", "borrowed", "place", "packed")
     return dealt.mapInArrow(_pair, "doc_id long, text string, next_text string")
 
 
+def _firsts(batches: Iterator[pa.RecordBatch], cuts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The smallest id that a task sees in each range between cuts."""
+    least, seen = np.full(len(cuts) + 1, _LAST), np.zeros(len(cuts) + 1, dtype=bool)
+    for batch in batches:
+        place = batch.column("place").to_numpy()
+        part = np.searchsorted(cuts, place, side="right")
+        np.minimum.at(least, part, place)
+        seen[part] = True
+    at = np.flatnonzero(seen)
+    yield pa.RecordBatch.from_arrays([pa.array(at.astype(np.int32)), pa.array(least[at])], ["part", "place"])
+
+
 def _deal(batches: Iterator[pa.RecordBatch], opens: np.ndarray) -> Iterator[pa.RecordBatch]:
     packer = zstandard.ZstdCompressor(level=1)
     for batch in row_slices(batches):

@@ -52,9 +52,10 @@ def remove_repeated_passages(
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text")).where("doc IS NOT NULL")
     packed = texts.mapInArrow(partial(_pack, n=window, buckets=buckets), "bucket long, packed binary, doc long, start long, stop long")
     ranges = packed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(partial(_repeats_in_buckets, n=window), "doc long, start long, stop long")
-    cuts = ranges.groupBy("doc").agg(F.collect_list(F.struct("start", "stop")).alias("repeated_ranges"))
+    # Names that no column of the documents is likely to have.
+    cuts = ranges.groupBy(F.col("doc").alias("_passage_doc")).agg(F.collect_list(F.struct("start", "stop")).alias("_passage_ranges"))
     docs = docs.drop("n_words", "n_removed")
-    joined = docs.join(cuts, F.col(id_col) == F.col("doc"), "left").drop("doc")
+    joined = docs.join(cuts, F.col(id_col) == F.col("_passage_doc"), "left").drop("_passage_doc")
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
     return joined.mapInArrow(partial(_cut, text_col=text_col, join_all=join_all), f"{fields}, n_words long, n_removed long")
 
@@ -183,7 +184,7 @@ def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
 def _cut(batches: Iterator[pa.RecordBatch], text_col: str, join_all: bool) -> Iterator[pa.RecordBatch]:
     for batch in row_slices(batches, text_col):
         column = batch.schema.get_field_index(text_col)
-        texts, ranges = batch.column(column), batch.column("repeated_ranges").to_pylist()
+        texts, ranges = batch.column(column), batch.column("_passage_ranges").to_pylist()
         words = split_words(texts)
         raw, counts = words.data.tobytes(), np.diff(words.bounds)
         removed = np.zeros(len(texts), dtype=np.int64)
@@ -198,6 +199,6 @@ def _cut(batches: Iterator[pa.RecordBatch], text_col: str, join_all: bool) -> It
             removed[row] = len(keep) - keep.sum()
             spans = zip(words.starts[low:high][keep].tolist(), words.ends[low:high][keep].tolist(), strict=True)
             new[row] = b" ".join([raw[a:b] for a, b in spans]).decode("utf-8", "replace")
-        arrays = {name: batch.column(name) for name in batch.schema.names if name != "repeated_ranges"}
+        arrays = {name: batch.column(name) for name in batch.schema.names if name != "_passage_ranges"}
         arrays[text_col] = pa.array(new, pa.string())
         yield pa.RecordBatch.from_arrays([*arrays.values(), pa.array(counts), pa.array(removed)], [*arrays, "n_words", "n_removed"])

@@ -61,6 +61,9 @@ def test_repeated_passages_go_once(spark):
     left = {r.doc_id: r for r in remove_repeated_passages(spark.createDataFrame(rows, DOCS)).collect()}
     assert left[1].n_removed == 0 and left[2].text == b and left[2].n_removed == 30
     assert left[900].text is None and left[903].text == "one"
+    clashing = spark.createDataFrame(rows, DOCS).withColumnRenamed("word", "doc")
+    assert remove_repeated_passages(clashing).columns == ["doc_id", "text", "doc", "n_words", "n_removed"]
+    assert {r.doc_id: r.text for r in remove_repeated_passages(clashing).collect()} == {i: r.text for i, r in left.items()}
 
 
 def test_benchmark_items_exact_and_near(spark):
@@ -85,9 +88,14 @@ def test_fingerprints_recover_changes(spark):
     assert unlike.other_likeness < 0.1 and empty.other_likeness == 1
 
 
-def test_next_text_follows_ids(spark):
-    rows = [(i * 7 % 101, f"text {i * 7 % 101}", "x") for i in range(101)]
-    found = {r.doc_id: r.next_text for r in with_next_text(spark.createDataFrame(rows, DOCS)).collect()}
+@pytest.mark.parametrize("first", [0, 2**61 + 1, -(2**62) - 1])
+def test_next_text_follows_ids(spark, first):
+    rows = [(first + i * 7 % 101, f"text {i * 7 % 101}", "x") for i in range(101)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = {r.doc_id - first: r.next_text for r in with_next_text(spark.createDataFrame(rows, DOCS)).collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert found == {i: f"text {(i + 1) % 101}" for i in range(101)}
 
 
@@ -140,3 +148,6 @@ def test_pipeline_stages_treat_documents_without_an_id_like_others(spark, tmp_pa
     assert left(without_benchmark, (None, f"{a} {item}"), (None, b), (1, c)) == [(1, c), (None, b)]
     assert left(one_of_each_group, (None, a), (1, a), (None, b), (None, f"{b} end")) in ([(1, a), (None, b)], [(1, a), (None, f"{b} end")])
     assert left(without_repeats, (None, f"{a} {b}"), (1, a)) == [(1, a), (None, b)]
+    # Unrelated documents that share an id both stay; one that holds a benchmark item goes alone.
+    assert left(one_of_each_group, (5, a), (5, b), (5, b), (6, f"{c} end"), (7, c)) == sorted([(5, a), (5, b), (6, f"{c} end")], key=str)
+    assert left(without_benchmark, (5, f"{a} {item}"), (5, b)) == [(5, b)]
