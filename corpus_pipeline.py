@@ -9,7 +9,7 @@ as Parquet in between:
 4. ``benchmark``: drop documents that contain an item of the benchmark.
 5. ``mix``: repeat documents so that languages get their target shares.
 
-Documents without an id go through all stages like the others.
+Documents without an id, or with the same id, go through all stages like the others.
 """
 
 from __future__ import annotations
@@ -30,12 +30,17 @@ from grossnet.session import checkpoint_dir
 
 
 def with_row_id(docs: DataFrame) -> DataFrame:
-    """``docs`` with row_id: the id, or a hash of the whole row where that is null.
+    """``docs`` with row_id: the id, or a hash of the whole row where that is null or shared.
 
-    Such a hash is 2**62 or more, so documents with an id come first.
+    Such a hash is 2**62 or more, so documents with an id of their own come
+    first.  Equal rows share their hash and count as one document.
     """
     own = F.xxhash64(*docs.columns).bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
-    return docs.withColumn("row_id", F.coalesce(F.col("doc_id").cast("long"), own))
+    shared = docs.where("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias("shared_id")).count().where("count > 1").select("shared_id")
+    if shared.isEmpty():
+        return docs.withColumn("row_id", F.coalesce(F.col("doc_id").cast("long"), own))
+    unique = F.when(F.col("shared_id").isNull(), F.col("doc_id").cast("long"))
+    return docs.join(shared, F.col("doc_id") == F.col("shared_id"), "left").withColumn("row_id", F.coalesce(unique, own)).drop("shared_id")
 
 
 def language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -50,8 +55,8 @@ def language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest id of each group of near duplicates.
 
-    Of rows that share an id and a group one stays.  A document without an id
-    stays if no other of its group has one, and then only one such does.
+    Documents that share an id are told apart by their rows.  One without an id
+    of its own stays if no other of its group has one, and then only one such does.
     """
     rows = with_row_id(docs)
     kept = near_duplicates(rows, id_col="row_id").where("kept").select(F.col("doc_id").alias("row_id")).distinct()
