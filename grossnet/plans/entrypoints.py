@@ -24,19 +24,34 @@ from grossnet.plans.layout import (
     write_monthly_table,
     write_partitioned_fact,
 )
+from grossnet.plans.incremental import WarehouseStore
 from grossnet.plans.warehouse import Warehouse
 from grossnet.session import output_root
-from grossnet.sources.tables import read_table
+from grossnet.sources.tables import read_order_lines, read_table, source_files
+
+
+def _store(spark: SparkSession, source_dir: str) -> WarehouseStore:
+    return WarehouseStore(spark, os.path.join(output_root(spark, source_dir), "reports"))
+
+
+def refresh_stored_reports(spark: SparkSession, source_dir: str) -> WarehouseStore:
+    """Bring the tables that reports read up to date with the order lines."""
+    store = _store(spark, source_dir)
+    store.refresh(read_order_lines(spark, source_dir), files=source_files(spark, source_dir, "order_lines"))
+    return store
 
 
 def _wh(spark: SparkSession, source_dir: str) -> Warehouse:
+    """The stored tables if the order lines haven't changed since, or else a build from the lines."""
+    store = _store(spark, source_dir)
+    if store.is_current(source_files(spark, source_dir, "order_lines")):
+        return store.warehouse()
     return Warehouse.from_dir(spark, source_dir)
 
 
 def _stored_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Build one warehouse table, replace its stored copy and read it back."""
-    wh = _wh(spark, source_dir)
-    frame = wh.table(name)
+    frame = Warehouse.from_dir(spark, source_dir).table(name)
     path = os.path.join(output_root(spark, source_dir), "warehouse", name)
     write_monthly_table(frame, path)
     return read_monthly_table(spark, path).select(*frame.columns)
@@ -119,7 +134,7 @@ def sub_zone_lookup(spark, source_dir):
 
 def build_sales_warehouse(spark, source_dir):
     """Materialise every warehouse table; returns each table's stored row count."""
-    wh = _wh(spark, source_dir)
+    wh = Warehouse.from_dir(spark, source_dir)
     root = os.path.join(output_root(spark, source_dir), "warehouse")
     paths = wh.materialize(root)
     counts = [
@@ -318,6 +333,20 @@ def _report(fn):
     return run
 
 
+def _lookup(fn, fiscal_year=None):
+    """A report that reads a small part of the stored tables, which are refreshed first if need be."""
+
+    def run(spark, source_dir):
+        store = refresh_stored_reports(spark, source_dir)
+        if "order_lines" not in store.tables():  # no line was ever stored
+            return fn(Warehouse.from_dir(spark, source_dir))
+        return fn(store.warehouse(fiscal_year))
+
+    run.__name__ = fn.__name__
+    run.__doc__ = fn.__doc__
+    return run
+
+
 forecast_accuracy = _report(reports.forecast_accuracy)
 market_badge = _report(reports.market_badge)
 customer_monthly_gross_sales = _report(reports.customer_monthly_gross_sales)
@@ -350,7 +379,7 @@ market_avg_net_sales = _report(reports.market_avg_net_sales)
 market_gross_sales = _report(reports.market_gross_sales)
 net_invoice_summary = _report(reports.net_invoice_summary)
 market_net_sales = _report(reports.market_net_sales)
-market_year_quantity = _report(reports.market_year_quantity)
+market_year_quantity = _lookup(reports.market_year_quantity, fiscal_year=2014)
 monthly_market_gross = _report(reports.monthly_market_gross)
 top_products_by_transactions = _report(reports.top_products_by_transactions)
 lowest_selling_products = _report(reports.lowest_selling_products)
@@ -364,11 +393,11 @@ category_net_sales = _report(reports.category_net_sales)
 fiscal_year_net_sales = _report(reports.fiscal_year_net_sales)
 monthly_net_sales = _report(reports.monthly_net_sales)
 quarterly_net_sales = _report(reports.quarterly_net_sales)
-customer_priced_detail = _report(reports.customer_priced_detail)
-customer_year_net_sales = _report(reports.customer_year_net_sales)
-named_sales_detail = _report(reports.named_sales_detail)
-high_value_customers = _report(reports.high_value_customers)
-customer_year_rows = _report(reports.customer_year_rows)
+customer_priced_detail = _lookup(reports.customer_priced_detail, fiscal_year=2014)
+customer_year_net_sales = _lookup(reports.customer_year_net_sales, fiscal_year=2014)
+named_sales_detail = _lookup(reports.named_sales_detail, fiscal_year=2014)
+high_value_customers = _lookup(reports.high_value_customers)
+customer_year_rows = _lookup(reports.customer_year_rows, fiscal_year=2014)
 
 # -- measures -------------------------------------------------------------------------------------
 
@@ -464,7 +493,6 @@ def refresh_warehouse_tables(spark, source_dir):
 
 
 def _refreshed_store(spark, source_dir):
-    from grossnet.plans.incremental import WarehouseStore
     from grossnet.sources.order_files import parse_order_files
 
     store = WarehouseStore(spark, os.path.join(output_root(spark, source_dir), "incremental"))

@@ -74,7 +74,7 @@ def _stored_lines(lines: DataFrame) -> DataFrame:
 
 
 class WarehouseStore:
-    """Order lines and all warehouse tables, kept under one folder."""
+    """Order lines and all warehouse tables, kept under one folder, all with one ``config``."""
 
     def __init__(self, spark: SparkSession, root: str, config: WarehouseConfig = DEFAULT_CONFIG):
         self.spark = spark
@@ -82,18 +82,31 @@ class WarehouseStore:
         self.config = config
 
     # -- refresh -----------------------------------------------------------------
-    def refresh(self, orders: DataFrame, extracts: DataFrame | None = None) -> dict:
+    def refresh(self, orders: DataFrame, extracts: DataFrame | None = None, files: DataFrame | None = None) -> dict:
         """Make the store equal a full build over ``orders`` and the lines of ``extracts``.
 
         Returns the order years whose lines differed and the years whose net
-        sales were rebuilt; a rerun over the same lines changes nothing.
+        sales were rebuilt; a rerun over the same lines changes nothing.  Give
+        the list of all ``files`` that the lines come from (see
+        ``source_files``) to read no line while those are as they were.
         """
+        if files is not None and self.is_current(files):
+            return {"years_changed": [], "years_rewritten": []}
+        # Listed before the lines are read: a file that changes meanwhile differs next time.
+        listed = None if files is None else digests(files)
         tables = self.tables()
         done = self.refresh_lines(tables, orders, extracts)
-        if done["years_changed"]:
+        if listed:
+            tables.write("source_files", files, made_from=listed)
+        if done["years_changed"] or listed:
             tables.commit()
         return done
 
+    def is_current(self, files: DataFrame) -> bool:
+        """Whether the store was last refreshed from exactly these files."""
+        tables = self.tables()
+        return "order_lines" in tables and "source_files" in tables and tables.made_from("source_files") == digests(files)
+
     def refresh_lines(self, tables: VersionedTables, orders: DataFrame, extracts: DataFrame | None = None) -> dict:
         """The work of ``refresh``, left for the caller to commit."""
         wanted = _stored_lines(orders)
@@ -105,6 +118,7 @@ class WarehouseStore:
         if not changed:
             return {"years_changed": [], "years_rewritten": []}
         dated = changed - {None}
+        tables.drop("source_files")
         tables.write("order_lines", wanted, changed, order_year, made_from=found)
         lines = tables.read("order_lines", changed) if "order_lines" in tables else wanted
         sales_year = F.year("sales_month")
@@ -186,6 +200,22 @@ class WarehouseStore:
         """A stored table; ``net_sales_waterfall`` without the names of customers and products."""
         return self.tables().read("waterfall_rows" if name == "net_sales_waterfall" else name)
 
+    def warehouse(self, fiscal_year: int | None = None) -> Warehouse:
+        """The stored tables behind the interface that reports and measures read.
+
+        For a report on one ``fiscal_year``, monthly tables hold only the two
+        calendar years that it touches, and the others' folders aren't read.
+        """
+        tables = self.tables()
+        years = None if fiscal_year is None else {fiscal_year - 1, fiscal_year}
+        wh = Warehouse(tables.read("order_lines"), self.config, tables.read("dim_customer"), tables.read("dim_product"))
+        for name in ("fact_sales_monthly", "waterfall_rows", *PRICE_AND_RATE_TABLES, *FORECAST_TABLES):
+            wh.__dict__[name] = tables.read(name, years)
+        for name in ("dim_market", "sales_tiers", "market_sales", "operational_expense"):
+            wh.__dict__[name] = tables.read(name)
+        wh.__dict__ |= {"base": tables.read("monthly_base"), "series_frame": tables.read("series_pass")}
+        return wh
+
     def waterfall(self) -> DataFrame:
         """The stored net-sales rows."""
         return self.table("waterfall_rows").select(*OUTPUT_COLUMNS)

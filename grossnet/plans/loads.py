@@ -116,16 +116,16 @@ class LoadedWarehouse:
     def warehouse(self) -> Warehouse:
         """The loaded tables behind the interface that reports and measures read."""
         tables = self.store.tables()
-        wh = Warehouse(tables.read("order_lines"), self.config, tables.read("dim_customer"), tables.read("dim_product"))
-        fact = tables.read("fact_sales_monthly")
+        wh = self.store.warehouse()
+        fact = wh.fact_sales_monthly
+        # These follow from the tables below, so they are derived anew.
+        for name in ("dim_market", "market_sales", "operational_expense", "actual_vs_forecast"):
+            del wh.__dict__[name]
         wh.__dict__ |= {
-            "base": tables.read("monthly_base"),
             "fact_sales_monthly": fact.unionByName(tables.read("fact_additions").select(*fact.columns)),
             "pre_invoice_deduction": _overlaid(tables, "pre_invoice_deduction", "updated_deductions"),
             "waterfall_rows": _overlaid(tables, "waterfall_rows", "loaded_waterfall_rows"),
         }
-        for name in ("sales_tiers", "gross_price", "post_invoice_deductions", "manufacturing_cost", "freight_cost", "demand_forecast"):
-            wh.__dict__[name] = tables.read(name)
         return wh
 
 

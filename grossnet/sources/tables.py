@@ -142,3 +142,9 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 def read_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "order_lines")
+
+
+def source_files(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """Path, length and time of the last change of each file of a table; no file is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table_path(source_dir, name))
+    return files.select("path", "length", "modificationTime")

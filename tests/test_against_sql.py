@@ -1,4 +1,6 @@
-"""Each job compared row for row with its independent SQL statement (DuckDB)."""
+"""Each job compared row for row with its independent SQL statement (DuckDB).
+
+Each starts without stored tables; test_stored_reports has those."""
 
 import pytest
 
@@ -50,7 +52,7 @@ def _check(spark, name, folder):
 
 
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
-def test_matches_sql(spark, name):
+def test_matches_sql(spark, name, fresh_output):
     _check(spark, name, data_dir("sf0.01"))
 
 
