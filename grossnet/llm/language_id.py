@@ -41,9 +41,9 @@ def train_languages(
 
     The model is fitted on a sample of about ``docs_per_language`` documents
     of each language, picked by a hash of the text, and keeps the ``words``
-    and ``grams`` entries that are most frequent in their language, so both
-    its cost and its size are bounded.  Rows without text or language are
-    ignored.  Without any labelled row every text is ``und``.
+    and ``grams`` entries that are most frequent in any language, each with
+    its counts in all of them, so both its cost and its size are bounded.
+    Rows without text or language are ignored.  Without any labelled row every text is ``und``.
     """
     rows = labelled.select(F.col(lang_col).alias("lang"), F.lower(text_col).alias("text")).where("lang IS NOT NULL AND text RLIKE '\\\\p{L}'")
     sizes = {row["lang"]: row["count"] for row in rows.groupBy("lang").count().collect()}
@@ -65,11 +65,14 @@ def train_languages(
 def _log_frequencies(counts: DataFrame, limit: int, languages: list[str]) -> tuple[dict[str, int], np.ndarray]:
     totals = {row["lang"]: row["total"] for row in counts.groupBy("lang").agg(F.sum("n").alias("total")).collect()}
     total = F.element_at(F.create_map(*[F.lit(x) for pair in totals.items() for x in pair]), F.col("lang"))
-    top = counts.withColumn("share", F.col("n") / total).orderBy(F.desc("share"), "entry", "lang").limit(limit).collect()
-    entries = {entry: row for row, entry in enumerate(dict.fromkeys(r["entry"] for r in top))}
+    by_language = F.map_from_entries(F.collect_list(F.struct("lang", "n")))
+    found = counts.withColumn("share", F.col("n") / total).groupBy("entry").agg(F.max("share").alias("share"), by_language.alias("counts"))
+    top = found.orderBy(F.desc("share"), "entry").limit(limit).collect()
+    entries = {r["entry"]: row for row, r in enumerate(top)}
     seen = np.full((len(entries), len(languages)), 0.1)
-    for r in top:
-        seen[entries[r["entry"]], languages.index(r["lang"])] += r["n"]
+    for row, r in enumerate(top):
+        for lang, n in r["counts"].items():
+            seen[row, languages.index(lang)] += n
     return entries, np.log(seen / np.array([totals.get(lang, 1) for lang in languages])).astype(np.float32)
 
 

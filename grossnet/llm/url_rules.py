@@ -53,7 +53,7 @@ def judge_urls(
     """One row per page: page_id, host, path, rule, verdict.
 
     The longest site rule that fits decides; ``rule`` names it.  Without one,
-    a matching pattern rule decides (the first by pattern, if several do),
+    a matching pattern rule decides (the last by pattern, if several do),
     else ``default``.  The host ends at the first ``/``, ``?`` or ``#`` after
     ``://`` and has A-Z lower-cased; a null URL or one without ``://`` has an
     empty host and path.  Repeated rows each keep a row.
