@@ -466,6 +466,17 @@ def apply_discount_updates(spark, source_dir):
     return audit
 
 
+def discount_history(spark, source_dir):
+    """Record the discount updates in the history of the deduction rates; returns all periods."""
+    from grossnet.plans.discount_history import DiscountHistory
+
+    wh = _wh(spark, source_dir)
+    history = DiscountHistory(spark, os.path.join(output_root(spark, source_dir), "discount_history"))
+    past = F.year("sales_month").between(wh.config.first_year, wh.config.base_year)
+    history.record(wh.pre_invoice_deduction.where(past), read_table(spark, source_dir, "discount_updates"))
+    return history.history()
+
+
 # -- streaming ----------------------------------------------------------------------------------------
 
 
@@ -478,6 +489,24 @@ def guarded_sales_stream(spark, source_dir):
     return run_guarded_sales_stream(spark, f"{source_dir}/monthly_sales_feed.parquet", fact, root)
 
 
+def live_market_sales(spark, source_dir):
+    """Stream the monthly sales feed into the totals per market and month; returns the totals."""
+    from grossnet.streaming.market_totals import run_market_totals_stream
+
+    # Stored, as every micro-batch looks up keys and prices.
+    fact, price = fact_sales_monthly(spark, source_dir), gross_price(spark, source_dir)
+    root = os.path.join(output_root(spark, source_dir), "live_market_sales")
+    return run_market_totals_stream(spark, f"{source_dir}/monthly_sales_feed.parquet", fact, price, root)
+
+
+def condense_session_logs(spark, source_dir):
+    """Stream the web-shop log into the session table; returns the table."""
+    from grossnet.streaming.session_table import run_session_stream
+
+    root = os.path.join(output_root(spark, source_dir), "sessions")
+    return run_session_stream(spark, f"{source_dir}/session_logs.parquet", root)
+
+
 def incremental_warehouse_refresh(spark, source_dir):
     """Fold the parsed extract files into a stored warehouse; returns its waterfall rows.
 
@@ -510,6 +539,22 @@ def load_all_changes(spark, source_dir):
     return loaded.net_sales()
 
 
+def active_customers(spark, source_dir):
+    """Store the customers of each market and month; returns active and new customers."""
+    from grossnet.plans.customer_activity import CustomerActivity
+
+    activity = CustomerActivity(spark, os.path.join(output_root(spark, source_dir), "customer_activity"))
+    activity.store(_wh(spark, source_dir).fact_sales_monthly)
+    return activity.report()
+
+
+def reconcile_warehouse(spark, source_dir):
+    """What becomes of the order lines on their way to the net-sales report."""
+    from grossnet.plans.reconciliation import reconcile_warehouse as reconcile
+
+    return reconcile(read_order_lines(spark, source_dir), _wh(spark, source_dir))
+
+
 # -- profiling --------------------------------------------------------------------------------------
 
 

@@ -733,3 +733,72 @@ ORACLE_SQL.update(
         "validate_warehouse": VALIDATE_WAREHOUSE_SQL,
     }
 )
+
+ACTIVE_CUSTOMERS_SQL = WAREHOUSE + """
+, months AS (SELECT DISTINCT market, sales_month FROM fact WHERE sales_month IS NOT NULL),
+firsts AS (SELECT market, customer_code, min(sales_month) AS sales_month FROM fact GROUP BY market, customer_code)
+SELECT m.market, m.sales_month,
+       COUNT(DISTINCT f.customer_code) FILTER (f.sales_month = m.sales_month) AS customers,
+       COUNT(DISTINCT f.customer_code) FILTER (year(f.sales_month + INTERVAL 9 MONTH) = year(m.sales_month + INTERVAL 9 MONTH)) AS customers_ytd,
+       COUNT(DISTINCT f.customer_code) FILTER (f.sales_month > m.sales_month - INTERVAL 12 MONTH) AS customers_12m,
+       (SELECT COUNT(n.customer_code) FROM firsts n
+        WHERE n.market IS NOT DISTINCT FROM m.market AND n.sales_month = m.sales_month) AS new_customers
+FROM months m JOIN fact f ON f.market IS NOT DISTINCT FROM m.market AND f.sales_month <= m.sales_month
+GROUP BY m.market, m.sales_month
+"""
+
+RECONCILE_WAREHOUSE_SQL = WAREHOUSE + f"""
+, traced AS (
+  SELECT k.*, year(k.sales_month + INTERVAL 9 MONTH) AS fiscal_year, w.s2,
+         CASE WHEN NOT ({" AND ".join(f"k.{c} IS NOT NULL" for c in K6.split(", "))}) THEN 'missing_key'
+              WHEN w.sales_month IS NULL THEN 'no_rate' WHEN w.s2 IS NULL THEN 'no_amount' ELSE 'reported' END AS outcome
+  FROM (SELECT CAST(date_trunc('month', order_date) AS DATE) AS sales_month, product_id AS product_code,
+               customer_id AS customer_code, market, region, country AS sub_zone,
+               COUNT(*) AS n, SUM(quantity) AS q, SUM(sales) AS r
+        FROM order_lines GROUP BY ALL) k
+  LEFT JOIN wf w ON {eq("k", "w", K6)}
+)
+SELECT market, fiscal_year, outcome, CAST(SUM(n) AS BIGINT) AS line_count, CAST(SUM(q) AS BIGINT) AS quantity,
+       CAST(SUM(r) AS DECIMAL(28,4)) AS revenue, {unscale("SUM(s2)", 2, 28)} AS net_sales
+FROM traced GROUP BY market, fiscal_year, outcome
+"""
+
+DISCOUNT_HISTORY_SQL = WAREHOUSE + f"""
+, settled AS (
+  SELECT {K6}, updated_at AS valid_from, arg_max(coalesce(discount_pct, -1), update_id) AS rate
+  FROM discount_updates WHERE discount_pct IS NULL OR discount_pct BETWEEN 0 AND 1 GROUP BY {K6}, updated_at
+),
+base AS (SELECT {K6}, CAST({unscale("d4", 4, 6)} AS DECIMAL(9,4)) AS rate FROM pre WHERE year(sales_month) BETWEEN 2011 AND 2014),
+steps AS (
+  SELECT {K6}, CAST(NULL AS TIMESTAMPTZ) AS valid_from, rate FROM base
+  UNION ALL
+  SELECT s.* FROM settled s SEMI JOIN base b ON {eq("s", "b", K6)}
+),
+changes AS (
+  SELECT * FROM steps
+  QUALIFY valid_from IS NULL OR rate <> lag(rate) OVER (PARTITION BY {K6} ORDER BY valid_from NULLS FIRST)
+)
+SELECT {K6}, nullif(rate, -1) AS discount_pct, valid_from,
+       lead(valid_from) OVER (PARTITION BY {K6} ORDER BY valid_from NULLS FIRST) AS valid_to
+FROM changes
+"""
+
+CONDENSE_SESSION_LOGS_SQL = """
+SELECT user_id, session_id, min(ts) AS started_at, max(ts) AS ended_at, COUNT(*) AS actions,
+       COUNT(*) FILTER (action = 'viewed') AS views, COUNT(*) FILTER (action = 'added to cart') AS cart_additions,
+       COUNT(*) FILTER (action = 'order placed') AS orders,
+       coalesce(list_sort(list(DISTINCT product) FILTER (action = 'viewed' AND product <> '')), []) AS viewed_products
+FROM (SELECT *, lower(trim(split_part(log, '|', 1), ' ')) AS action,
+             CASE WHEN contains(log, '|') THEN split_part(ltrim(substr(log, strpos(log, '|') + 1), ' '), ' ', 1) END AS product
+      FROM (SELECT DISTINCT * FROM session_logs))
+GROUP BY user_id, session_id
+"""
+
+ORACLE_SQL.update(
+    {
+        "active_customers": ACTIVE_CUSTOMERS_SQL,
+        "reconcile_warehouse": RECONCILE_WAREHOUSE_SQL,
+        "discount_history": DISCOUNT_HISTORY_SQL,
+        "condense_session_logs": CONDENSE_SESSION_LOGS_SQL,
+    }
+)

@@ -64,8 +64,10 @@ def _previous(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None
     return stored.where(F.col(BATCH_COL) != batch_id)
 
 
-def guard_batch(batch: DataFrame, existing_keys: DataFrame, seen_ids: DataFrame | None) -> DataFrame:
-    """Label one micro-batch of feed rows (see module docstring)."""
+def guard_batch(
+    batch: DataFrame, existing_keys: DataFrame, seen_ids: DataFrame | None, columns: list[str] = STATUS_COLUMNS
+) -> DataFrame:
+    """Label one micro-batch of feed rows (see module docstring); returns ``columns``."""
     rows = batch.dropDuplicates(["feed_row_id"])
     if seen_ids is not None:
         rows = rows.join(seen_ids, "feed_row_id", "left_anti")
@@ -97,12 +99,14 @@ def guard_batch(batch: DataFrame, existing_keys: DataFrame, seen_ids: DataFrame
     )
     return labelled.withColumn(
         "status", F.when(F.col("reject_reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
-    ).select(*STATUS_COLUMNS)
+    ).select(*columns)
 
 
 class GuardedSalesSink:
     """``foreachBatch`` handler writing guarded feed rows idempotently."""
 
+    columns = STATUS_COLUMNS
+
     def __init__(self, fact: DataFrame, root: str):
         self.fact_keys = fact.select(*K6)
         self.appended_path = os.path.join(root, "fact_sales_appended")
@@ -119,10 +123,10 @@ class GuardedSalesSink:
         # Cached because both outputs read it; if an executor is lost the
         # cache is recomputed from the batch, and the lookups above skip this
         # micro-batch's own partitions, so the recomputation is identical.
-        labelled = guard_batch(batch, existing, seen).withColumn(BATCH_COL, F.lit(batch_id)).cache()
+        labelled = guard_batch(batch, existing, seen, self.columns).withColumn(BATCH_COL, F.lit(batch_id)).cache()
         try:
-            _write_partition(labelled, self.log_path)
-            _write_partition(
+            write_batch_partition(labelled, self.log_path)
+            write_batch_partition(
                 labelled.where(F.col("status") == "accepted").drop("status", "reject_reason"),
                 self.appended_path,
             )
@@ -130,7 +134,7 @@ class GuardedSalesSink:
             labelled.unpersist()
 
 
-def _write_partition(frame: DataFrame, path: str) -> None:
+def write_batch_partition(frame: DataFrame, path: str) -> None:
     (
         frame.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -139,19 +143,13 @@ def _write_partition(frame: DataFrame, path: str) -> None:
     )
 
 
-def run_guarded_sales_stream(
-    spark: SparkSession,
-    feed: str,
-    fact: DataFrame,
-    root: str,
-) -> DataFrame:
-    """Process every feed file available now, then return the feed log.
+def run_feed_stream(spark: SparkSession, feed: str, sink: GuardedSalesSink, root: str) -> None:
+    """Pass every feed file available now through ``sink``.
 
     The query uses ``trigger(availableNow=True)``: it drains what has
     arrived and stops, which suits a scheduled run; the same sink works
     with a processing-time trigger for an always-on stream.
     """
-    sink = GuardedSalesSink(fact, root)
     query = (
         read_feed_stream(spark, feed)
         .writeStream.foreachBatch(sink)
@@ -160,6 +158,17 @@ def run_guarded_sales_stream(
         .start()
     )
     query.awaitTermination()
+
+
+def run_guarded_sales_stream(
+    spark: SparkSession,
+    feed: str,
+    fact: DataFrame,
+    root: str,
+) -> DataFrame:
+    """Process every feed file available now, then return the feed log."""
+    sink = GuardedSalesSink(fact, root)
+    run_feed_stream(spark, feed, sink, root)
     log = stored_table(spark, sink.log_path)
     if log is None:
         return spark.createDataFrame([], guard_schema())

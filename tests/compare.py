@@ -46,6 +46,8 @@ def _norm(v):
         return Decimal(repr(round(v, 6))).normalize()
     if isinstance(v, int):
         return Decimal(v)
+    if isinstance(v, list):
+        return tuple(v)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None) if v.tzinfo is None else v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     return v

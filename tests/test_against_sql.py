@@ -38,6 +38,10 @@ DIRTY = [
     "gross_margin_by_customer",
     "forecast_accuracy_by_product",
     "top_customers_gross",
+    "active_customers",
+    "reconcile_warehouse",
+    "discount_history",
+    "condense_session_logs",
 ]
 
 
