@@ -555,6 +555,25 @@ def reconcile_warehouse(spark, source_dir):
     return reconcile(read_order_lines(spark, source_dir), _wh(spark, source_dir))
 
 
+def update_sales_tiers(spark, source_dir):
+    """Rank the sales tiers again with the lines of the extract files; returns the series that moved."""
+    from grossnet.plans.tier_changes import TierUpdate
+    from grossnet.sources.order_files import parse_order_files
+
+    tiers = TierUpdate(spark, os.path.join(output_root(spark, source_dir), "tier_changes"))
+    tiers.rank(read_order_lines(spark, source_dir))
+    accepted, _ = parse_order_files(read_table(spark, source_dir, "order_files"))
+    return tiers.add(accepted)
+
+
+def monitor_data_quality(spark, source_dir):
+    """Log the faults in order lines for each load; returns the log."""
+    from grossnet.plans.quality_log import quality_of_loads, write_quality_log
+
+    tables = [read_table(spark, source_dir, name) for name in ("order_lines", "customer_master", "product_catalog", "market_regions")]
+    return write_quality_log(quality_of_loads(*tables), output_root(spark, source_dir))
+
+
 # -- profiling --------------------------------------------------------------------------------------
 
 

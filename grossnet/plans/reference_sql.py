@@ -794,8 +794,37 @@ FROM (SELECT *, lower(trim(split_part(log, '|', 1), ' ')) AS action,
 GROUP BY user_id, session_id
 """
 
+LOAD_CHECKS = {
+    "missing_key": "order_date IS NULL OR product_id IS NULL OR customer_id IS NULL OR market IS NULL OR region IS NULL OR country IS NULL",
+    "repeated_line": "copy > 1",
+    "unknown_customer": "customer_id NOT IN (SELECT customer_code FROM customer_master WHERE customer_code IS NOT NULL)",
+    "unknown_product": "product_id NOT IN (SELECT product_code FROM product_catalog WHERE product_code IS NOT NULL)",
+    "unknown_place": (
+        "market IS NOT NULL AND region IS NOT NULL AND country IS NOT NULL AND NOT EXISTS "
+        "(FROM market_regions r WHERE r.market = l.market AND r.region = l.region AND r.sub_zone = l.country)"
+    ),
+    "negative_quantity": "quantity < 0",
+    "quantity_outlier": "quantity > 100000",
+    "invalid_discount": "discount < 0 OR discount > 100",
+    "ship_before_order": "ship_date < order_date",
+}
+
+MONITOR_DATA_QUALITY_SQL = (
+    "WITH l AS (SELECT *, row_number() OVER (PARTITION BY o) AS copy FROM order_lines o), c AS ("
+    + " UNION ALL ".join(
+        f"SELECT CAST(date_trunc('month', extracted_at) AS DATE) AS load_month, '{name}' AS check_name, COUNT(*) AS line_count, "
+        f"COUNT(*) FILTER (failed) AS failed_lines FROM (SELECT extracted_at, ({test}) AS failed FROM l) GROUP BY load_month"
+        for name, test in LOAD_CHECKS.items()
+    )
+    + """)
+SELECT *, coalesce(failed_lines * SUM(line_count) OVER w > 2 * line_count * SUM(failed_lines) OVER w, false) AS worse
+FROM c WINDOW w AS (PARTITION BY check_name ORDER BY load_month ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+"""
+)
+
 ORACLE_SQL.update(
     {
+        "monitor_data_quality": MONITOR_DATA_QUALITY_SQL,
         "active_customers": ACTIVE_CUSTOMERS_SQL,
         "reconcile_warehouse": RECONCILE_WAREHOUSE_SQL,
         "discount_history": DISCOUNT_HISTORY_SQL,

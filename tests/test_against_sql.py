@@ -42,6 +42,7 @@ DIRTY = [
     "reconcile_warehouse",
     "discount_history",
     "condense_session_logs",
+    "monitor_data_quality",
 ]
 
 

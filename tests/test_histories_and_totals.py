@@ -11,12 +11,16 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from builders import line, order_lines
+from compare import diff_rows, normalized
+from conftest import data_dir
 from grossnet import Warehouse
 from grossnet.functions.keys import K6
 from grossnet.plans.customer_activity import CustomerActivity
 from grossnet.plans.discount_history import DiscountHistory
+from grossnet.plans.tier_changes import TierUpdate
 from grossnet.plans.versions import completed_numbers
-from grossnet.sources.tables import DISCOUNT_UPDATES_SCHEMA
+from grossnet.sources.order_files import parse_order_files
+from grossnet.sources.tables import DISCOUNT_UPDATES_SCHEMA, ORDER_LINE_COLUMNS, read_table
 from grossnet.streaming.market_totals import run_market_totals_stream
 from grossnet.streaming.session_table import run_session_stream
 from test_stateful_jobs import _feed_row, _write_feed
@@ -160,3 +164,25 @@ def test_market_totals_follow_the_feed(spark, tmp_path):
     two = one | {(None, "2015-01-01"): (1, None, 1)}
     assert run() == two
     assert run() == two
+
+
+def test_tiers_after_new_lines_equal_a_full_ranking(spark, tmp_path):
+    folder = data_dir("odd")
+    orders = read_table(spark, folder, "order_lines").select(*ORDER_LINE_COLUMNS)
+    accepted, _ = parse_order_files(read_table(spark, folder, "order_files"))
+    update = TierUpdate(spark, str(tmp_path))
+    update.rank(orders)
+    changes = update.add(accepted).collect()
+    before, after = Warehouse(orders).sales_tiers, Warehouse(orders.unionByName(accepted.select(*orders.columns))).sales_tiers
+    columns = before.columns
+    want = normalized(after.collect())
+    assert not diff_rows(normalized(update.tiers().select(*columns).collect()), want)
+    series = lambda row: (row["year"], *[row[c] for c in K6[1:]])
+    old = {series(r): (r["tier"], r["total_gross"]) for r in before.collect()}
+    moved = set()
+    for r in after.collect():
+        tier, gross = old.get(series(r), (None, None))
+        if tier != r["tier"]:
+            moved.add((*series(r), tier, r["tier"], gross, r["total_gross"]))
+    assert moved and {tuple(r) for r in changes} == moved and len(changes) == len(moved)
+    assert update.add(accepted.limit(0)).count() == 0
