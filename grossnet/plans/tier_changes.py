@@ -32,11 +32,12 @@ class TierUpdate:
         """Replace what is stored by the tiers over ``lines``."""
         tables = VersionedTables(self.spark, self.root)
         totals = self._totals(lines)
-        years = _years(totals)
+        # The part of no year keeps both tables readable without any line.
+        years = _years(totals) | {None}
         tables.drop("totals")
         tables.write("totals", totals, years, F.col("year"))
         tables.drop("sales_tiers")
-        tables.write("sales_tiers", sales_tiers(tables.read("totals"), self.config), years | {None}, F.col("year"))
+        tables.write("sales_tiers", sales_tiers(tables.read("totals"), self.config), years, F.col("year"))
         tables.drop("changes")
         tables.commit()
 
@@ -49,7 +50,7 @@ class TierUpdate:
         new = self._totals(lines)
         years = _years(new)
         before = tables.read("sales_tiers", years)
-        both = tables.read("totals", years).unionByName(new) if "totals" in tables else new
+        both = tables.read("totals", years).unionByName(new)
         summed = both.groupBy("year", SERIES).agg(F.sum("gross").cast("decimal(38,6)").alias("gross"))
         tables.write("totals", summed, years, F.col("year"))
         tables.write("sales_tiers", sales_tiers(tables.read("totals", years), self.config), years, F.col("year"))

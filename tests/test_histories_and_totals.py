@@ -186,3 +186,12 @@ def test_tiers_after_new_lines_equal_a_full_ranking(spark, tmp_path):
             moved.add((*series(r), tier, r["tier"], gross, r["total_gross"]))
     assert moved and {tuple(r) for r in changes} == moved and len(changes) == len(moved)
     assert update.add(accepted.limit(0)).count() == 0
+
+
+def test_tiers_of_a_first_load(spark, tmp_path):
+    update = TierUpdate(spark, str(tmp_path))
+    update.rank(order_lines(spark, []))
+    assert update.tiers().count() == 0
+    lines = order_lines(spark, [line("2014-01-05", "A", "P", 20, 2), line("2014-01-05", "B", "P", 30, 2)])
+    moved = update.add(lines).select("customer_code", "old_tier", "new_tier").collect()
+    assert {tuple(r) for r in moved} == {("B", None, 1), ("A", None, 2)}
