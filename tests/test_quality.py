@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from builders import line, order_lines
 from grossnet import Warehouse
-from grossnet.operators import quality
+from grossnet.operators import cleaning, quality
 from grossnet.plans import measures
 
 
@@ -72,3 +72,14 @@ def test_sales_drilldown_levels(spark):
     assert sorted(levels) == [0, 1, 2, 3]
     total = got.where(F.col("level") == 0).first()
     assert total.quantity == 6 and total.market is None
+
+
+def test_narrowed_types_hold_the_forecast_after_a_month_of_returns(spark):
+    quantities = [-1, *[1] * 11, 2_000_000]
+    months = [f"{2012 + i // 12}-{i % 12 + 1:02d}-01" for i in range(13)]
+    wh = Warehouse(order_lines(spark, [line(m, "A", "P", 1, q) for m, q in zip(months, quantities)]))
+    table = wh.actual_vs_forecast
+    narrowed = cleaning.cast_warehouse_types({"table": table})["table"]
+    assert dict(narrowed.dtypes)["sold_quantity"] == "int"
+    row, full = (frame.where("sold_quantity = 2000000").first() for frame in (narrowed, table))
+    assert row.forecast_quantity == full.forecast_quantity < -(10**10)
