@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 
 from builders import line, order_lines
 from grossnet import Warehouse
+from grossnet.functions.keys import K5
+from grossnet.operators import tiers
 from grossnet.operators.ranking import exact_ntile
+from grossnet.operators.series import SERIES
 from grossnet.operators.waterfall import operational_expense
 from grossnet.plans import reports
 
@@ -121,3 +124,20 @@ def test_previous_in_order_equals_lag(spark, partitions):
     assert sorted(map(tuple, ours.select("k", "t", "v", "previous", "is_first").collect()), key=str) == sorted(
         map(tuple, ref.select("k", "t", "v", "previous", "is_first").collect()), key=str
     )
+
+
+def test_tiers_equal_ntile_with_ties_and_unknown_totals(spark):
+    keys = F.struct(*[F.concat(F.lit(c), F.col("id") % 7919).alias(c) for c in K5]).alias(SERIES)
+    total = F.when(F.col("id") % 10 < 4, F.lit(50)).when(F.col("id") % 10 < 9, F.pmod(F.xxhash64("id"), F.lit(100)))
+    totals = spark.range(5000).select((F.when(F.col("id") < 2, 2011).otherwise(2012 + F.col("id") % 2)).cast("int").alias("year"), keys, total.cast("decimal(38,6)").alias("total_gross"))
+    order = Window.partitionBy("year").orderBy(F.col("total_gross").desc_nulls_last(), F.col(SERIES).asc())
+    expected = {(r.year, r[SERIES]): r.tier for r in totals.withColumn("tier", F.ntile(3).over(order)).collect()}
+    got = tiers.tiered(totals, tiers.tier_bounds(totals))
+    assert {(r.year, r[SERIES]): r.tier for r in got.collect()} == expected
+
+
+@pytest.mark.parametrize("table", ["waterfall_rows", "freight_cost", "manufacturing_cost"])
+def test_rates_follow_from_the_stored_pass_without_a_shuffle(spark, table):
+    wh = Warehouse(order_lines(spark, [line(f"2014-0{m}-01", c, "P", 10 * m, m) for m in range(1, 5) for c in "ABC"]))
+    plan = getattr(wh, table)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Join" not in plan
