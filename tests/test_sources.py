@@ -13,7 +13,7 @@ from grossnet.sources.order_files import field_count
 from grossnet import Warehouse
 from grossnet.plans.ingest import load_csv_folder, load_orders
 from grossnet.sources.csv_files import header_mapping, read_orders_csv
-from grossnet.sources.tables import ORDER_LINE_COLUMNS
+from grossnet.sources.tables import ORDER_LINE_COLUMNS, read_table
 
 # Made-up extract: padded and irregular headers, a quoted comma, a doubled
 # quote, an empty number, an impossible date, a postal code with a leading
@@ -100,3 +100,15 @@ def test_very_long_quoted_field(spark):
     long = '"' + "x, " * 7000 + '""end"""'
     frame = spark.createDataFrame([(f"1,{long},3",)], "line string")
     assert frame.select(field_count(F.col("line"))).first()[0] == 3
+
+
+def test_large_tables_start_shuffles_with_more_partitions(spark, tmp_path, monkeypatch):
+    setting = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    spark.range(10).write.parquet(str(tmp_path / "order_lines.parquet"))
+    before = spark.conf.get(setting, None)
+    monkeypatch.setattr("grossnet.session.SHUFFLE_INPUT_BYTES", 20)
+    try:
+        read_table(spark, str(tmp_path), "order_lines")
+        assert int(spark.conf.get(setting)) > 8
+    finally:
+        spark.conf.set(setting, before) if before else spark.conf.unset(setting)
