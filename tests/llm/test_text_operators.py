@@ -3,6 +3,8 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from corpus_pipeline import one_of_each_group, without_benchmark, without_repeats
@@ -13,7 +15,7 @@ from grossnet.llm.near_duplicates import near_duplicates
 from grossnet.llm.neighbours import with_next_text
 from grossnet.llm.quality import score_quality, train_quality
 from grossnet.llm.repeated_passages import remove_repeated_passages
-from grossnet.llm.toxicity import score_toxicity, train_toxicity
+from grossnet.llm.toxicity import letter_runs, score_toxicity, train_toxicity
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DOCS = "doc_id long, text string, word string"
@@ -137,6 +139,17 @@ def test_quality_and_toxicity_on_new_texts(spark):
     assert sum(right) > 0.9 * len(right)
 
 
+def test_toxicity_learns_every_letter_run(spark):
+    # Random letters, made up for the test: more than two million different runs.
+    letters = np.random.default_rng(7).integers(97, 123, (100, 20_000, 6), dtype=np.uint8)
+    letters[:, :, 5] = 32
+    texts = [part.tobytes().decode() for part in letters]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = train_toxicity(docs, docs.selectExpr("doc_id", "int(doc_id % 2) AS toxic"))
+    counted = [r.id for r in spark.range(100).where("pmod(xxhash64(id), 5) != 0").collect()]
+    assert np.isin(letter_runs(pa.array([texts[i] for i in counted]))[0], model.runs).all()
+
+
 def test_pipeline_stages_treat_documents_without_an_id_like_others(spark, tmp_path):
     _, _, (a, b, c, item) = _texts(4, 60, 6)
     spark.createDataFrame([(7, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
