@@ -13,6 +13,7 @@ from grossnet.sources.order_files import field_count
 from grossnet import Warehouse
 from grossnet.plans.ingest import load_csv_folder, load_orders
 from grossnet.sources.csv_files import header_mapping, read_orders_csv
+from grossnet.session import TASK_SIZES
 from grossnet.sources.tables import ORDER_LINE_COLUMNS, read_table
 
 # Made-up extract: padded and irregular headers, a quoted comma, a doubled
@@ -112,3 +113,14 @@ def test_large_tables_start_shuffles_with_more_partitions(spark, tmp_path, monke
         assert int(spark.conf.get(setting)) > 8
     finally:
         spark.conf.set(setting, before) if before else spark.conf.unset(setting)
+
+
+def test_tasks_read_a_bounded_part_of_large_tables(spark, tmp_path, monkeypatch):
+    spark.range(100_000).coalesce(1).write.parquet(str(tmp_path / "order_lines.parquet"))
+    before = {setting: spark.conf.get(setting) for setting in TASK_SIZES}
+    monkeypatch.setattr("grossnet.session.TASK_BYTES", 20_000)
+    try:
+        assert read_table(spark, str(tmp_path), "order_lines").rdd.getNumPartitions() > 8
+    finally:
+        for setting, value in before.items():
+            spark.conf.set(setting, value)
