@@ -121,6 +121,7 @@ def test_tasks_read_a_bounded_part_of_large_tables(spark, tmp_path, monkeypatch)
     monkeypatch.setattr("grossnet.session.TASK_BYTES", 20_000)
     try:
         assert read_table(spark, str(tmp_path), "order_lines").rdd.getNumPartitions() > 8
+        assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "20000"
     finally:
         for setting, value in before.items():
             spark.conf.set(setting, value)
