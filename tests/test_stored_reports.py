@@ -67,6 +67,15 @@ def test_changed_lines_are_seen_at_once(spark, tmp_path, fresh_output):
     assert quantities() == [16, 16]
 
 
+def test_stored_reports_hold_the_series_pass_once(spark, tmp_path, fresh_output):
+    source = str(tmp_path)
+    rows = [line("2014-01-10", "A", "P", 100, 2), line("2015-01-10", "A", "P", 100, 3)]
+    order_lines(spark, rows).write.parquet(os.path.join(source, "order_lines.parquet"))
+    store = entrypoints.refresh_stored_reports(spark, source)
+    assert "series_pass" in store.tables() and "gross_price" not in store.tables()
+    assert {row.sales_month.year for row in store.warehouse().gross_price.collect()} == {2014, 2015}
+
+
 def test_lookups_over_no_lines(spark, tmp_path, fresh_output):
     order_lines(spark, []).write.parquet(str(tmp_path / "order_lines.parquet"))
     assert [getattr(entrypoints, name)(spark, str(tmp_path)).collect() for name in LOOKUPS] == [[]] * 6
