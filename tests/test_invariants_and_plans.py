@@ -2,12 +2,16 @@
 
 from pyspark.sql import functions as F
 
+from builders import line, order_lines
 from compare import normalized
 from conftest import data_dir
 from grossnet import Warehouse
 from grossnet.functions.keys import K6
+from grossnet.operators import series
 from grossnet.plans import entrypoints, reports
 from grossnet.plans.layout import write_partitioned_fact
+from grossnet.plans.tier_changes import TierUpdate
+from grossnet.plans.versions import VersionedTables
 
 
 def _wh(spark, name="sf0.01"):
@@ -77,6 +81,12 @@ def test_no_unpartitioned_window_over_grain_rows(spark):
         assert "], [], [" not in node and not node.rstrip().endswith("], []")
 
 
+def test_stored_tier_totals_are_not_added_up_again(spark, tmp_path):
+    update = TierUpdate(spark, str(tmp_path))
+    update.rank(order_lines(spark, [line("2014-01-10", "A", "P", 100, 2)]))
+    assert "Exchange" not in _plan(update._ranked(VersionedTables(spark, str(tmp_path)), {2014}))
+
+
 def test_stored_fact_prunes_fiscal_years(spark, tmp_path):
     fact = _wh(spark, "sf0.001").fact_sales_monthly
     path = str(tmp_path / "fact")
