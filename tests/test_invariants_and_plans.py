@@ -81,6 +81,13 @@ def test_no_unpartitioned_window_over_grain_rows(spark):
         assert "], [], [" not in node and not node.rstrip().endswith("], []")
 
 
+def test_validation_runs_one_series_pass(spark, fresh_output, monkeypatch):
+    runs, run = [], series.series_pass
+    monkeypatch.setattr(series, "series_pass", lambda *args: runs.append(1) or run(*args))
+    assert entrypoints.validate_warehouse(spark, data_dir("sf0.001")).count() > 0
+    assert len(runs) == 1
+
+
 def test_stored_tier_totals_are_not_added_up_again(spark, tmp_path):
     update = TierUpdate(spark, str(tmp_path))
     update.rank(order_lines(spark, [line("2014-01-10", "A", "P", 100, 2)]))
