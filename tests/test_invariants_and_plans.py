@@ -81,6 +81,17 @@ def test_no_unpartitioned_window_over_grain_rows(spark):
         assert "], [], [" not in node and not node.rstrip().endswith("], []")
 
 
+def test_series_pass_sorts_once(spark):
+    orders = order_lines(spark, [line("2014-01-10", "A", "P", 100, 2)])
+    wh = Warehouse(orders)
+    assert _plan(series.series_pass(wh.series_grain)).count("Sort [") == 1
+
+
+def test_expense_totals_need_no_names(spark):
+    orders = order_lines(spark, [line("2014-01-10", "A", "P", 100, 2)])
+    assert "Join" not in _plan(Warehouse(orders).operational_expense)
+
+
 def test_validation_runs_one_series_pass(spark, fresh_output, monkeypatch):
     runs, run = [], series.series_pass
     monkeypatch.setattr(series, "series_pass", lambda *args: runs.append(1) or run(*args))
