@@ -125,3 +125,10 @@ def test_tasks_read_a_bounded_part_of_large_tables(spark, tmp_path, monkeypatch)
     finally:
         for setting, value in before.items():
             spark.conf.set(setting, value)
+
+
+def test_long_calculations_stay_compiled(spark, tmp_path):
+    spark.range(10).write.parquet(str(tmp_path / "order_lines.parquet"))
+    spark.conf.unset("spark.sql.codegen.hugeMethodLimit")
+    read_table(spark, str(tmp_path), "order_lines")
+    assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000  # Java compiles no longer ones
