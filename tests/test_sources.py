@@ -132,3 +132,21 @@ def test_long_calculations_stay_compiled(spark, tmp_path):
     spark.conf.unset("spark.sql.codegen.hugeMethodLimit")
     read_table(spark, str(tmp_path), "order_lines")
     assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000  # Java compiles no longer ones
+
+
+def test_rows_of_a_very_frequent_key_are_joined_in_several_tasks(spark, tmp_path, monkeypatch):
+    spark.range(10).write.parquet(str(tmp_path / "order_lines.parquet"))
+    threshold, broadcast = "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "spark.sql.autoBroadcastJoinThreshold"
+    before = {setting: spark.conf.get(setting) for setting in (threshold, broadcast, *TASK_SIZES)}
+    monkeypatch.setattr("grossnet.session.TASK_BYTES", 20_000)
+    monkeypatch.setattr("grossnet.session.SKEWED_BYTES", (threshold, "80000"))
+    try:
+        read_table(spark, str(tmp_path), "order_lines")
+        spark.conf.set(broadcast, "-1")
+        rows = spark.range(0, 200_000, 1, 8).select(F.lit(1).alias("code"), "id")
+        names = spark.range(10).select(F.col("id").cast("int").alias("code"), F.lit("name").alias("name"))
+        joined = rows.join(names, "code").select(F.spark_partition_id().alias("task"), "name")
+        assert joined.distinct().count() > 1
+    finally:
+        for setting, value in before.items():
+            spark.conf.set(setting, value)
